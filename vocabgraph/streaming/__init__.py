@@ -1,0 +1,6 @@
+"""Streaming.
+
+A vocabulary release is a finite batch: it arrives as a full set of tables and the graph is
+rebuilt from it as a whole (see ``vocabgraph.sources.graph_store``). There is no event
+stream, watermark or incremental state in this domain, so this package holds no operators.
+"""
