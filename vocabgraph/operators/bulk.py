@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vocabgraph.functions.names import domain_label, reltype
 from vocabgraph.functions.text import iso_date
-from vocabgraph.operators.extract import concept_rows, synonym_lists
+from vocabgraph.operators.extract import concept_rows, concepts_with_synonyms
 from vocabgraph.operators.validate import flag_endpoints, flag_target
 
 
@@ -68,32 +69,47 @@ def bulk_concept_label(label_delimiter: str = ";") -> Column:
     return F.concat(F.lit("Concept" + label_delimiter), domain_label("domain_id"), standard)
 
 
-def bulk_concept_nodes(concept: DataFrame, concept_synonym: DataFrame, label_delimiter: str = ";") -> DataFrame:
-    """id, name, concept_code, standard_concept, invalid_reason, valid_start_date,
-    valid_end_date, synonyms (sorted, joined with '|'), label; one per distinct concept row."""
-    rows = concept_rows(concept).join(synonym_lists(concept_synonym), "concept_id", "left")
-    return rows.select(
+def date_text(df: DataFrame, name: str) -> Column:
+    """A date column as 'yyyy-MM-dd' text ('' for NULL); text input passes through as is."""
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return text(name)
+    return text(iso_date(name))
+
+
+def bulk_concept_node_rows(concepts: DataFrame, label_delimiter: str = ";") -> DataFrame:
+    """The concept node file rows of ``concepts``: one row per concept node with its ten
+    columns and ``synonyms``, either a sorted list or text already joined with '|'."""
+    synonyms = F.col("synonyms")
+    if not isinstance(concepts.schema["synonyms"].dataType, T.StringType):
+        synonyms = F.array_join(synonyms, "|")
+    return concepts.select(
         text("concept_id").alias("id"), text("concept_name").alias("name"),
         text("concept_code").alias("concept_code"), text("standard_concept").alias("standard_concept"),
         text("invalid_reason").alias("invalid_reason"),
-        text(iso_date("valid_start_date")).alias("valid_start_date"),
-        text(iso_date("valid_end_date")).alias("valid_end_date"),
-        text(F.array_join("synonyms", "|")).alias("synonyms"),
+        date_text(concepts, "valid_start_date").alias("valid_start_date"),
+        date_text(concepts, "valid_end_date").alias("valid_end_date"),
+        text(synonyms).alias("synonyms"),
         bulk_concept_label(label_delimiter).alias("label"),
     )
 
 
-def bulk_in_domain_edges(concept: DataFrame) -> DataFrame:
-    """start_id, end_id (the raw domain id), edge_type='IN_DOMAIN'; one per distinct concept
-    row, dangling targets included."""
-    return concept_rows(concept).select(text("concept_id").alias("start_id"), text("domain_id").alias("end_id"),
+def bulk_concept_nodes(concept: DataFrame, concept_synonym: DataFrame, label_delimiter: str = ";") -> DataFrame:
+    """id, name, concept_code, standard_concept, invalid_reason, valid_start_date,
+    valid_end_date, synonyms (sorted, joined with '|'), label; one per distinct concept row."""
+    return bulk_concept_node_rows(concepts_with_synonyms(concept, concept_synonym), label_delimiter)
+
+
+def bulk_in_domain_edges(concepts: DataFrame) -> DataFrame:
+    """start_id, end_id (the raw domain id), edge_type='IN_DOMAIN'; one per row of
+    ``concepts`` (one row per concept node), dangling targets included."""
+    return concepts.select(text("concept_id").alias("start_id"), text("domain_id").alias("end_id"),
                                         F.lit("IN_DOMAIN").alias("edge_type"))
 
 
-def bulk_from_vocabulary_edges(concept: DataFrame) -> DataFrame:
-    """start_id, end_id (the raw vocabulary id), edge_type='FROM_VOCABULARY'; one per
-    distinct concept row, dangling targets included."""
-    return concept_rows(concept).select(text("concept_id").alias("start_id"), text("vocabulary_id").alias("end_id"),
+def bulk_from_vocabulary_edges(concepts: DataFrame) -> DataFrame:
+    """start_id, end_id (the raw vocabulary id), edge_type='FROM_VOCABULARY'; one per row
+    of ``concepts`` (one row per concept node), dangling targets included."""
+    return concepts.select(text("concept_id").alias("start_id"), text("vocabulary_id").alias("end_id"),
                                         F.lit("FROM_VOCABULARY").alias("edge_type"))
 
 
@@ -102,8 +118,8 @@ def bulk_semantic_edges(concept_relationship: DataFrame) -> DataFrame:
     rule); one per relationship row, repeats and dangling rows included."""
     return concept_relationship.select(
         text("concept_id_1").alias("start_id"), text("concept_id_2").alias("end_id"),
-        text(iso_date("valid_start_date")).alias("valid_start_date"),
-        text(iso_date("valid_end_date")).alias("valid_end_date"),
+        date_text(concept_relationship, "valid_start_date").alias("valid_start_date"),
+        date_text(concept_relationship, "valid_end_date").alias("valid_end_date"),
         text("invalid_reason").alias("invalid_reason"),
         reltype("relationship_id").alias("edge_type"),
     )

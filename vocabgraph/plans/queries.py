@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocabgraph.operators import bulk, extract, graph, lookup, names, validate
+from vocabgraph.plans import jobs
+from vocabgraph.session import new_work_dir
+from vocabgraph.sources import csv_files, graph_store
 from vocabgraph.sources.tables import read_tables
 
 # Default parameters of the lookup queries.
@@ -259,11 +262,11 @@ def bulk_concept_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bulk_in_domain_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return bulk.bulk_in_domain_edges(read_tables(spark, folder).concept)
+    return bulk.bulk_in_domain_edges(extract.concept_rows(read_tables(spark, folder).concept))
 
 
 def bulk_from_vocabulary_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return bulk.bulk_from_vocabulary_edges(read_tables(spark, folder).concept)
+    return bulk.bulk_from_vocabulary_edges(extract.concept_rows(read_tables(spark, folder).concept))
 
 
 def bulk_semantic_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,3 +286,70 @@ def bulk_online_edge_diff(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return bulk.bulk_online_edge_diff(extract.concept_rows(t.concept), t.domain, t.vocabulary,
                                       t.concept_relationship, t.concept_ancestor, extract.concept_ids(t.concept))
+
+
+# Files and the stored graph -------------------------------------------------------------
+# These write under a fresh folder inside the session's shared checkpoint folder.
+
+def vocabulary_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.extract_to_csv(read_tables(spark, folder), new_work_dir(spark, "extract"))
+
+
+def extract_csv_write(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    path = f"{new_work_dir(spark, 'extract')}/concepts_optimized.csv"
+    name = "concepts_optimized.csv"
+    csv_files.write_forced_quotes(jobs.extract_frames(t)[name], path, jobs.EXTRACT_COLUMNS[name])
+    return csv_files.read_text_columns(spark, path)
+
+
+def extract_csv_read(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    path = f"{new_work_dir(spark, 'extract')}/concept_ancestor.csv"
+    name = "concept_ancestor.csv"
+    csv_files.write_forced_quotes(jobs.extract_frames(t)[name], path, jobs.EXTRACT_COLUMNS[name])
+    return csv_files.read_text_columns(spark, path, [
+        "ancestor_concept_id", "descendant_concept_id", "min_levels_of_separation", "max_levels_of_separation"])
+
+
+def _bulk_export(spark: SparkSession, folder: str, id_spaces: bool) -> DataFrame:
+    work = new_work_dir(spark, "bulk")
+    jobs.extract_to_csv(read_tables(spark, folder), f"{work}/extract")
+    return jobs.bulk_import_from_extract(spark, f"{work}/extract", f"{work}/import", id_spaces)
+
+
+def bulk_import_export(spark: SparkSession, folder: str) -> DataFrame:
+    return _bulk_export(spark, folder, id_spaces=False)
+
+
+def bulk_import_export_id_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    return _bulk_export(spark, folder, id_spaces=True)
+
+
+def graph_build_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_dir(spark, "graph")
+    version = jobs.build_and_store(read_tables(spark, folder), root)
+    return graph_store.table_counts(spark, root, version)
+
+
+def graph_load_from_extract(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "load")
+    jobs.extract_to_csv(read_tables(spark, folder), f"{work}/extract")
+    jobs.load_from_extract(spark, f"{work}/extract", f"{work}/graph")
+    nodes = graph_store.open_graph(spark, f"{work}/graph").concept_nodes
+    return nodes.select("concept_id", "name", "concept_code", "valid_start_date", "valid_end_date", "synonyms", "labels")
+
+
+def graph_clear(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_dir(spark, "graph")
+    jobs.build_and_store(read_tables(spark, folder), root)
+    graph_store.clear_graph(spark, root)
+    return jobs.graph_counts(spark, root)
+
+
+def graph_validation_report(spark: SparkSession, folder: str, concept_id: int = SAMPLE_CONCEPT_ID) -> DataFrame:
+    root = new_work_dir(spark, "graph")
+    jobs.build_and_store(read_tables(spark, folder), root)
+    report = jobs.stored_validation_report(spark, root, concept_id)
+    validate.report_json(report).coalesce(1).write.mode("overwrite").text(f"{root}/validation_report")
+    return report
