@@ -45,3 +45,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def list_data_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of a path in name order: the path itself when it is a file, else the
+    files in the folder whose names do not start with '_' or '.'."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    if fs.getFileStatus(p).isFile():
+        return [path]
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(names) if not n.startswith(("_", "."))]
+
+
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file without its line break, reading only that line."""
+    p, fs = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
