@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocabgraph.operators import bulk, extract, graph, lookup, names, validate
+from vocabgraph.operators import bulk, extract, graph, lookup, names, quality, validate
 from vocabgraph.plans import jobs
 from vocabgraph.session import new_work_dir
 from vocabgraph.sources import csv_files, graph_store
@@ -288,6 +288,22 @@ def bulk_online_edge_diff(spark: SparkSession, folder: str) -> DataFrame:
                                       t.concept_relationship, t.concept_ancestor, extract.concept_ids(t.concept))
 
 
+# Source quality checks ------------------------------------------------------------------
+
+def unknown_relationship_ids(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return quality.unknown_relationship_ids(t.concept_relationship, t.relationship)
+
+
+def relationship_reverse_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return quality.relationship_reverse_gaps(t.concept_relationship, t.relationship)
+
+
+def ancestry_level_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ancestry_level_anomalies(read_tables(spark, folder).concept_ancestor)
+
+
 # Files and the stored graph -------------------------------------------------------------
 # These write under a fresh folder inside the session's shared checkpoint folder.
 
