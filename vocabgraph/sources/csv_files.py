@@ -84,7 +84,7 @@ def read_text_columns(spark: SparkSession, path: str, columns: list[str] | None
     df = (
         spark.read.schema(schema)
         .option("header", "false" if is_folder else "true")
-        .option("multiLine", "true").option("sep", ",").option("quote", '"').option("escape", '"')
+        .option("multiLine", "true").option("lineSep", "\n").option("sep", ",").option("quote", '"').option("escape", '"')
         .option("charToEscapeQuoteEscaping", "\u0000").option("nullValue", _NULL_SENTINEL).option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
