@@ -206,20 +206,32 @@ def stored_validation_report(spark: SparkSession, root: str, concept_id: int) ->
 
 
 def stored_profiles(g: Graph, concept_ids: list[int] | None = None) -> DataFrame:
-    """Concept profiles over stored graph tables, optionally for the given ids only."""
+    """Concept profiles over stored graph tables, optionally for the given ids only.
+
+    With ids, every edge table is filtered in its Parquet scan and target names are looked
+    up only for the concepts those few edges reach, so a one-concept profile never
+    aggregates the whole concept table.
+    """
     def only(df: DataFrame, col: str) -> DataFrame:
         return df if concept_ids is None else df.where(F.col(col).isin(concept_ids))
 
     concepts = only(g.concept_nodes, "concept_id")
-    names = validate.first_names(g.concept_nodes.select("concept_id", "name"), "concept_id", "name")
+    semantic, ancestor_out = only(g.semantic_edges, "src"), only(g.ancestor_edges, "src")
+    ancestor_in = only(g.ancestor_edges, "dst")
+    name_rows = g.concept_nodes.select("concept_id", "name")
+    if concept_ids is not None:
+        reached = (semantic.select(F.col("dst").alias("concept_id"))
+                   .unionByName(ancestor_out.select(F.col("dst").alias("concept_id")))
+                   .unionByName(ancestor_in.select(F.col("src").alias("concept_id"))))
+        name_rows = name_rows.join(reached, "concept_id", "left_semi")
+    names = validate.first_names(name_rows, "concept_id", "name")
     edges = validate.outgoing_edges(
-        only(g.in_domain_edges, "src"), only(g.from_vocabulary_edges, "src"),
-        only(g.semantic_edges, "src"), only(g.ancestor_edges, "src"),
+        only(g.in_domain_edges, "src"), only(g.from_vocabulary_edges, "src"), semantic, ancestor_out,
         names,
         validate.first_names(g.domain_nodes.select("domain_id", "name"), "domain_id", "name"),
         validate.first_names(g.vocabulary_nodes.select("vocabulary_id", "name"), "vocabulary_id", "name"),
     )
-    hierarchy = validate.hierarchy_summary(only(g.ancestor_edges, "dst"), names, concepts, "incoming")
+    hierarchy = validate.hierarchy_summary(ancestor_in, names, concepts, "incoming")
     synonym_counts = concepts.select("concept_id", F.size("synonyms").alias("synonym_count")).groupBy("concept_id").agg(
         F.max("synonym_count").alias("synonym_count"))
     return validate.concept_profiles(concepts, synonym_counts, validate.neighbor_summary(edges), hierarchy)
