@@ -61,8 +61,9 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     header_path = f"{path.rstrip('/')}/{HEADER_FILE}"
     if fs.exists(spark, header_path):
         return parse_header(fs.read_text_file(spark, header_path))
-    first = spark.read.option("lineSep", "\n").text(path).first()
-    return parse_header(first[0]) if first else []
+    files = fs.list_data_files(spark, path)
+    first = fs.read_first_line(spark, files[0]) if files else None
+    return parse_header(first) if first else []
 
 
 def read_text_columns(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
