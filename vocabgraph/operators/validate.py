@@ -187,17 +187,27 @@ def validation_report(node_counts: DataFrame, edge_counts: DataFrame, sample_pro
     """The one-row report: node_counts and relationship_counts maps and the six sample_*
     fields of the profile, all NULL when ``sample_profile`` is empty.
 
-    All three inputs collapse to one row each by a global aggregate (label sets and edge
-    types are few), so the final combination joins three single-row frames.
+    The three inputs are stacked into one frame and folded by a single global aggregate;
+    label sets and edge types are few, so the maps stay small.
     """
-    nc = node_counts.agg(F.map_from_entries(F.collect_list(F.struct("label_combination", "count"))).alias("node_counts"))
-    rc = edge_counts.agg(F.map_from_entries(F.collect_list(F.struct("rel_type", "count"))).alias("relationship_counts"))
     fields = ["concept_id", "name", "labels", "synonym_count", "relationships_summary", "ancestors_summary"]
-    sample = sample_profile.agg(F.min_by(F.struct(*fields), F.col("name")).alias("s"))
-    return nc.crossJoin(rc).crossJoin(sample).select(
-        "node_counts", "relationship_counts",
-        *[F.col(f"s.{f}").alias(f"sample_{f}") for f in fields],
+    nc_t = "struct<label_combination:string,count:bigint>"
+    rc_t = "struct<rel_type:string,count:bigint>"
+    s_t = sample_profile.select(F.struct(*fields).alias("s")).schema["s"].dataType.simpleString()
+    stacked = (
+        node_counts.select(F.struct("label_combination", "count").alias("nc"), F.lit(None).cast(rc_t).alias("rc"),
+                           F.lit(None).cast(s_t).alias("s"))
+        .unionByName(edge_counts.select(F.lit(None).cast(nc_t).alias("nc"), F.struct("rel_type", "count").alias("rc"),
+                                        F.lit(None).cast(s_t).alias("s")))
+        .unionByName(sample_profile.select(F.lit(None).cast(nc_t).alias("nc"), F.lit(None).cast(rc_t).alias("rc"),
+                                           F.struct(*fields).alias("s")))
     )
+    folded = stacked.agg(
+        F.map_from_entries(F.collect_list("nc")).alias("node_counts"),
+        F.map_from_entries(F.collect_list("rc")).alias("relationship_counts"),
+        F.min_by("s", F.col("s.name")).alias("s"),
+    )
+    return folded.select("node_counts", "relationship_counts", *[F.col(f"s.{f}").alias(f"sample_{f}") for f in fields])
 
 
 def report_json(report: DataFrame) -> DataFrame:

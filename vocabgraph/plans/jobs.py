@@ -242,8 +242,7 @@ def graph_counts(spark: SparkSession, root: str) -> DataFrame:
     -> edges) of the published graph; empty maps for an empty graph."""
     g = graph_store.open_graph(spark, root)
     nodes = graph.graph_nodes(g.domain_nodes, g.vocabulary_nodes, g.concept_nodes)
-    nc = validate.node_counts_by_label_combination(nodes).agg(
-        F.map_from_entries(F.collect_list(F.struct("label_combination", "count"))).alias("node_counts"))
-    rc = validate.edge_counts_by_type(g.in_domain_edges, g.from_vocabulary_edges, g.semantic_edges, g.ancestor_edges).agg(
-        F.map_from_entries(F.collect_list(F.struct("rel_type", "count"))).alias("relationship_counts"))
-    return nc.crossJoin(rc)
+    edge_counts = validate.edge_counts_by_type(g.in_domain_edges, g.from_vocabulary_edges, g.semantic_edges, g.ancestor_edges)
+    no_sample = stored_profiles(g, []).limit(0)
+    return validate.validation_report(validate.node_counts_by_label_combination(nodes), edge_counts, no_sample).select(
+        "node_counts", "relationship_counts")
