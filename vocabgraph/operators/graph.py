@@ -103,7 +103,7 @@ def from_vocabulary_edges(concepts: DataFrame, vocabulary: DataFrame, require_do
     )
 
 
-def _both_ends_exist(edges: DataFrame, ids: DataFrame, src: str, dst: str) -> DataFrame:
+def both_ends_exist(edges: DataFrame, ids: DataFrame, src: str, dst: str) -> DataFrame:
     """Rows of ``edges`` whose ``src`` and ``dst`` ids both occur in ``ids`` (column
     ``concept_id``). Two semi joins; a hub endpoint is a skewed key that adaptive
     execution splits."""
@@ -146,7 +146,7 @@ def with_existing_source(edges: DataFrame, concept: DataFrame) -> DataFrame:
 def semantic_edges(concept_relationship: DataFrame, concept: DataFrame, dialect: str = "bulk") -> DataFrame:
     """One typed edge per relationship row whose two concepts exist. Repeats, parallel
     edges and self-loops are kept; no reverse edges are added."""
-    kept = _both_ends_exist(concept_relationship, concept.select("concept_id"), "concept_id_1", "concept_id_2")
+    kept = both_ends_exist(concept_relationship, concept.select("concept_id"), "concept_id_1", "concept_id_2")
     return kept.select(
         F.col("concept_id_1").alias("src"),
         F.col("concept_id_2").alias("dst"),
@@ -161,7 +161,7 @@ def ancestor_edges(concept_ancestor: DataFrame, concept: DataFrame) -> DataFrame
     """HAS_ANCESTOR from descendant to ancestor for each stored ancestry row whose two
     concepts exist; self rows, repeats and min-above-max rows are kept. The stored closure
     is taken as given."""
-    kept = _both_ends_exist(concept_ancestor, concept.select("concept_id"), "descendant_concept_id", "ancestor_concept_id")
+    kept = both_ends_exist(concept_ancestor, concept.select("concept_id"), "descendant_concept_id", "ancestor_concept_id")
     return kept.select(
         F.col("descendant_concept_id").alias("src"),
         F.col("ancestor_concept_id").alias("dst"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocabgraph.functions.names import reltype
 from vocabgraph.operators.graph import empty_strings
 
 SAMPLE_NEIGHBORS = 3
@@ -76,6 +77,22 @@ def edge_counts_by_type(*edges: DataFrame) -> DataFrame:
     return types.groupBy("rel_type").agg(F.count(F.lit(1)).alias("count"))
 
 
+def semantic_type_counts(kept_relationships: DataFrame, dialect: str = "bulk") -> DataFrame:
+    """(rel_type, count) of relationship rows kept as edges. Rows are counted per raw
+    relationship_id first, so the edge-type rule runs once per distinct id instead of once
+    per row; ids that standardize alike are then summed."""
+    raw = kept_relationships.groupBy("relationship_id").agg(F.count(F.lit(1)).alias("count"))
+    return raw.select(reltype("relationship_id", dialect).alias("rel_type"), "count")
+
+
+def edge_counts_from_parts(*typed_counts: DataFrame) -> DataFrame:
+    """(rel_type, count) summed over frames of (rel_type, count)."""
+    out = typed_counts[0]
+    for f in typed_counts[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("rel_type").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def first_names(name_rows: DataFrame, key: str, name: str) -> DataFrame:
     """(key, name): one name per key, the smallest, for keys that several rows carry."""
     return name_rows.groupBy(key).agg(F.min(name).alias(name))

@@ -161,7 +161,15 @@ def node_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.edge_counts_by_type(*_edge_tables(read_tables(spark, folder)))
+    t = read_tables(spark, folder)
+    rows = extract.concept_rows(t.concept)
+    kept = graph.both_ends_exist(t.concept_relationship.select("concept_id_1", "concept_id_2", "relationship_id"),
+                                 t.concept.select("concept_id"), "concept_id_1", "concept_id_2")
+    return validate.edge_counts_from_parts(
+        validate.edge_counts_by_type(graph.in_domain_edges(rows, t.domain), graph.from_vocabulary_edges(rows, t.vocabulary),
+                                     graph.ancestor_edges(t.concept_ancestor, t.concept)),
+        validate.semantic_type_counts(kept),
+    )
 
 
 # Profiles -------------------------------------------------------------------------------
