@@ -243,6 +243,6 @@ def graph_counts(spark: SparkSession, root: str) -> DataFrame:
     g = graph_store.open_graph(spark, root)
     nodes = graph.graph_nodes(g.domain_nodes, g.vocabulary_nodes, g.concept_nodes)
     edge_counts = validate.edge_counts_by_type(g.in_domain_edges, g.from_vocabulary_edges, g.semantic_edges, g.ancestor_edges)
-    no_sample = stored_profiles(g, []).limit(0)
+    no_sample = spark.createDataFrame([], stored_profiles(g, []).schema)
     return validate.validation_report(validate.node_counts_by_label_combination(nodes), edge_counts, no_sample).select(
         "node_counts", "relationship_counts")
