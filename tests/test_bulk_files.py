@@ -6,6 +6,7 @@ import os
 
 from vocabgraph.plans import jobs
 
+# Made-up extract files for the test; NULL is an unquoted empty field.
 EXTRACT = {
     "domain.csv": 'domain_id,domain_name,domain_concept_id\n"Drug","Drug","1"\n"Condition","Condition","2"\n',
     "vocabulary.csv": ('vocabulary_id,vocabulary_name,vocabulary_reference,vocabulary_version,vocabulary_concept_id\n'

@@ -37,8 +37,7 @@ def _apply(spark, cases, expr):
     return [(raw, got[i], want) for i, (raw, want) in enumerate(cases)]
 
 
-@pytest.mark.parametrize("rows", ["label"])
-def test_label_rule(spark, rows):
+def test_label_rule(spark):
     for raw, got, want in _apply(spark, LABEL_CASES, domain_label):
         assert got == want, raw
 
