@@ -69,3 +69,15 @@ def test_lines_split_at_newline_only(spark, tmp_path):
     got = [r["line"] for r in numbered_lines(spark, str(path)).orderBy("line_number").collect()]
     assert got == ["a\r", "b\rc"]
     assert numbered_lines(spark, str(path)).select(F.max("line_number")).first()[0] == 2
+
+
+def test_a_table_without_declared_schema_loads_as_text(spark, tmp_path):
+    src = tmp_path / "download"
+    src.mkdir()
+    # Made-up strength rows: an empty amount is allowed, a short line is not.
+    (src / "DRUG_STRENGTH.csv").write_text(
+        "drug_concept_id\tingredient_concept_id\tamount_value\n1\t2\t\n3\t4\n", encoding="utf-8")
+    result = ingest_vocabulary_files(spark, str(src), str(tmp_path / "tables"))
+    assert [tuple(r) for r in result.summary.collect()] == [("drug_strength", 2, 1, 1)]
+    row = result.tables["drug_strength"].first()
+    assert (row["drug_concept_id"], row["amount_value"]) == ("1", None)

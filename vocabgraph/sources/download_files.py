@@ -82,16 +82,20 @@ def _typed(v: Column, dtype: T.DataType, date_format: str) -> Column:
     return v.try_cast(dtype)
 
 
-def classify(lines: DataFrame, header: list[str], schema: T.StructType, date_format: str = "yyyyMMdd") -> DataFrame:
+def classify(lines: DataFrame, header: list[str], schema: T.StructType, date_format: str = "yyyyMMdd",
+             required: set[str] | None = None) -> DataFrame:
     """Data lines with ``reason`` (NULL when the line loads, else 'field_count',
     'missing_value' or 'bad_value', in that order of precedence) and the typed columns of
-    ``schema`` bound by header name."""
+    ``schema`` bound by header name. ``required`` names the columns that may not be empty
+    (by default every declared column but the nullable ones)."""
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise ValueError(f"header lacks declared columns {missing}: {header}")
     fields = F.split(F.col("line"), "\t", -1)
     value = {f.name: F.get(fields, header.index(f.name)) for f in schema.fields}
-    empty_required = [value[f.name] == F.lit("") for f in schema.fields if f.name not in NULLABLE_COLUMNS]
+    if required is None:
+        required = {f.name for f in schema.fields if f.name not in NULLABLE_COLUMNS}
+    empty_required = [value[f.name] == F.lit("") for f in schema.fields if f.name in required]
     unparsed = [(value[f.name] != F.lit("")) & ~_parses(value[f.name], f.dataType, date_format)
                 for f in schema.fields if not isinstance(f.dataType, T.StringType)]
 
@@ -122,10 +126,12 @@ class IngestResult:
     quarantine: DataFrame
 
 
-def _schema_for(table: str, header: list[str]) -> T.StructType:
+def _schema_for(table: str, header: list[str]) -> tuple[T.StructType, set[str] | None]:
+    """The declared schema of a table, or, for a table without one, text columns named by
+    its header, none of them required."""
     if table in SOURCE_SCHEMAS:
-        return SOURCE_SCHEMAS[table]
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in header])
+        return SOURCE_SCHEMAS[table], None
+    return T.StructType([T.StructField(n, T.StringType(), True) for n in header]), set()
 
 
 def ingest_vocabulary_files(spark: SparkSession, folder: str, target: str, date_format: str = "yyyyMMdd") -> IngestResult:
@@ -141,8 +147,9 @@ def ingest_vocabulary_files(spark: SparkSession, folder: str, target: str, date_
             log.warning("download file %s.csv not found in %s; skipped", stem, folder)
             continue
         header = (fs.read_first_line(spark, files[0]) or "").split("\t")
-        schema = _schema_for(table, header)
-        checked = classify(numbered_lines(spark, path), header, schema, date_format).persist(StorageLevel.MEMORY_AND_DISK)
+        schema, required = _schema_for(table, header)
+        checked = classify(numbered_lines(spark, path), header, schema, date_format, required).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
             loaded = checked.where(F.col("reason").isNull()).select(*schema.fieldNames())
             loaded.write.mode("append").parquet(f"{target.rstrip('/')}/{table}")
