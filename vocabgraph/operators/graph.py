@@ -56,19 +56,23 @@ def vocabulary_nodes(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def labeled_concepts(concept: DataFrame) -> DataFrame:
-    """One row per concept node (distinct concept row) with ``name`` and ``labels`` but no
-    synonyms: the cheap node form for counts, lookups and endpoint checks."""
-    return concept_rows(concept).select(
+def label_rows(rows: DataFrame) -> DataFrame:
+    """``name`` and ``labels`` for rows that are already one per concept node."""
+    return rows.select(
         "concept_id", F.col("concept_name").alias("name"), *CONCEPT.fieldNames()[2:],
         concept_labels().alias("labels"),
     )
 
 
-def concept_nodes(concept: DataFrame, concept_synonym: DataFrame) -> DataFrame:
-    """One Concept node per distinct concept row: its properties, the sorted synonym list
-    ([] when none) and its labels. Invalid and expired concepts stay."""
-    nodes = labeled_concepts(concept).join(synonym_lists(concept_synonym), "concept_id", "left")
+def labeled_concepts(concept: DataFrame) -> DataFrame:
+    """One row per concept node (distinct concept row) with ``name`` and ``labels`` but no
+    synonyms: the cheap node form for counts, lookups and endpoint checks."""
+    return label_rows(concept_rows(concept))
+
+
+def concept_nodes_from_rows(rows: DataFrame, concept_synonym: DataFrame) -> DataFrame:
+    """Concept nodes from rows that are already one per node (distinct concept rows)."""
+    nodes = label_rows(rows).join(synonym_lists(concept_synonym), "concept_id", "left")
     return nodes.select(
         "concept_id", "name", *CONCEPT.fieldNames()[2:],
         F.coalesce("synonyms", empty_strings()).alias("synonyms"),
@@ -76,6 +80,12 @@ def concept_nodes(concept: DataFrame, concept_synonym: DataFrame) -> DataFrame:
     )
 
 
+def concept_nodes(concept: DataFrame, concept_synonym: DataFrame) -> DataFrame:
+    """One Concept node per distinct concept row: its properties, the sorted synonym list
+    ([] when none) and its labels. Invalid and expired concepts stay."""
+    return concept_nodes_from_rows(concept_rows(concept), concept_synonym)
+
+
 def in_domain_edges(concepts: DataFrame, domain: DataFrame) -> DataFrame:
     """IN_DOMAIN from each concept node to the Domain its raw ``domain_id`` names, when one
     exists; one edge however many domain rows match. ``concepts`` holds one row per node."""

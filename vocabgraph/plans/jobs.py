@@ -10,6 +10,7 @@ written by reading it back, so the counts describe the files, not the plan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,14 +138,19 @@ def build_and_store(t: VocabularyTables, root: str, dialect: str = "bulk") -> st
     """Build the graph from the source tables, check node keys, write the seven tables as
     a new version and publish it; returns the version.
 
-    The key check runs on the distinct concept rows before anything is written. The
-    concept nodes are written first and the edge tables read them back, so the distinct
-    rows and the synonym fold are computed once.
+    The distinct concept rows are computed once and kept (memory, then disk) for both the
+    key check, which runs before anything is written, and the concept nodes. The nodes are
+    written first and the edge tables read them back, so the synonym fold runs once too.
     """
     spark = t.concept.sparkSession
-    graph_store.check_unique_keys(extract.concept_rows(t.concept), t.domain, t.vocabulary)
-    version = graph_store.new_version()
-    path = graph_store.write_table(graph.concept_nodes(t.concept, t.concept_synonym), root, version, "concept_nodes")
+    rows = extract.concept_rows(t.concept).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        graph_store.check_unique_keys(rows, t.domain, t.vocabulary)
+        version = graph_store.new_version()
+        path = graph_store.write_table(graph.concept_nodes_from_rows(rows, t.concept_synonym), root, version,
+                                       "concept_nodes")
+    finally:
+        rows.unpersist()
     nodes = spark.read.schema(graph_store.GRAPH_SCHEMAS["concept_nodes"]).parquet(path)
     g = graph.build_graph(nodes, t.concept_synonym, t.domain, t.vocabulary, t.concept_relationship,
                           t.concept_ancestor, dialect=dialect, nodes=nodes)
