@@ -19,6 +19,7 @@ from vocabgraph.operators import bulk, extract, graph, validate
 from vocabgraph.operators.graph import Graph
 from vocabgraph.schemas import CONCEPT
 from vocabgraph.sources import csv_files, graph_store
+from vocabgraph.sources.concurrent import run_all
 from vocabgraph.sources.tables import VocabularyTables
 
 # Extract file name -> columns, in file order.
@@ -73,10 +74,9 @@ def extract_to_csv(t: VocabularyTables, folder: str) -> DataFrame:
     """Write the five extract datasets into ``folder`` with every non-null value quoted,
     replacing earlier output; returns (file_name, header, records)."""
     spark = t.concept.sparkSession
-    headers = {}
-    for name, df in extract_frames(t).items():
-        headers[name] = csv_files.write_forced_quotes(df, _join_path(folder, name), EXTRACT_COLUMNS[name])
-    return _manifest(spark, folder, headers)
+    headers = run_all({name: (lambda df=df, name=name: csv_files.write_forced_quotes(
+        df, _join_path(folder, name), EXTRACT_COLUMNS[name])) for name, df in extract_frames(t).items()})
+    return _manifest(spark, folder, {name: headers[name] for name in EXTRACT_COLUMNS})
 
 
 def read_extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -111,8 +111,8 @@ def write_bulk_import(frames: dict[str, DataFrame], folder: str, id_spaces: bool
     (file_name, header, records)."""
     spark = next(iter(frames.values())).sparkSession
     headers = bulk.HEADERS_ID_SPACES if id_spaces else bulk.HEADERS
-    for name in BULK_FILES:
-        csv_files.write_minimal_quotes(frames[name], _join_path(folder, name), headers[name])
+    run_all({name: (lambda name=name: csv_files.write_minimal_quotes(frames[name], _join_path(folder, name), headers[name]))
+             for name in BULK_FILES})
     return _manifest(spark, folder, {n: headers[n] for n in BULK_FILES})
 
 
@@ -154,9 +154,8 @@ def build_and_store(t: VocabularyTables, root: str, dialect: str = "bulk") -> st
     nodes = spark.read.schema(graph_store.GRAPH_SCHEMAS["concept_nodes"]).parquet(path)
     g = graph.build_graph(nodes, t.concept_synonym, t.domain, t.vocabulary, t.concept_relationship,
                           t.concept_ancestor, dialect=dialect, nodes=nodes)
-    for name, df in g.tables().items():
-        if name != "concept_nodes":
-            graph_store.write_table(df, root, version, name)
+    run_all({name: (lambda df=df, name=name: graph_store.write_table(df, root, version, name))
+             for name, df in g.tables().items() if name != "concept_nodes"})
     graph_store.publish(spark, root, version)
     return version
 

@@ -23,6 +23,7 @@ from vocabgraph.operators.graph import Graph
 from vocabgraph.operators.validate import duplicate_keys
 from vocabgraph.schemas import GRAPH_SCHEMAS
 from vocabgraph.sources import fs
+from vocabgraph.sources.concurrent import run_all
 
 
 class DuplicateKeyError(ValueError):
@@ -81,8 +82,7 @@ def store_graph(graph: Graph, root: str, check_keys: bool = True) -> str:
     if check_keys:
         check_unique_keys(graph.concept_nodes, graph.domain_nodes, graph.vocabulary_nodes)
     version = new_version()
-    for name, df in graph.tables().items():
-        write_table(df, root, version, name)
+    run_all({name: (lambda df=df, name=name: write_table(df, root, version, name)) for name, df in graph.tables().items()})
     publish(spark, root, version)
     return version
 
@@ -104,8 +104,8 @@ def open_graph(spark: SparkSession, root: str, version: str | None = None) -> Gr
 def clear_graph(spark: SparkSession, root: str) -> str:
     """Publish an empty graph: the seven tables exist with their schemas and no rows."""
     version = new_version()
-    for name, schema in GRAPH_SCHEMAS.items():
-        write_table(spark.createDataFrame([], schema), root, version, name)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in GRAPH_SCHEMAS.items()}
+    run_all({name: (lambda df=df, name=name: write_table(df, root, version, name)) for name, df in empty.items()})
     publish(spark, root, version)
     return version
 
