@@ -36,10 +36,6 @@ class DuplicateKeyError(ValueError):
         super().__init__(f"{total} node keys are not unique: {shown}")
 
 
-def _new_version() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-
 def published_version(spark: SparkSession, root: str) -> str | None:
     """The greatest published version under ``root``, or None."""
     names = fs.list_names(spark, f"{root.rstrip('/')}/published")
@@ -58,8 +54,8 @@ def check_unique_keys(concept_nodes: DataFrame, domain_nodes: DataFrame, vocabul
 
 
 def new_version() -> str:
-    """A fresh version name; names sort by creation time."""
-    return _new_version()
+    """A fresh version name; names sort by creation time (milliseconds, then a random tag)."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, root: str, version: str, name: str) -> str:
