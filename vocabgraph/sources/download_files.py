@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from vocabgraph.schemas import NULLABLE_COLUMNS, SOURCE_SCHEMAS
 from vocabgraph.sources import fs
+from vocabgraph.sources.concurrent import run_all
 
 log = logging.getLogger(__name__)
 
@@ -134,36 +135,47 @@ def _schema_for(table: str, header: list[str]) -> tuple[T.StructType, set[str] |
     return T.StructType([T.StructField(n, T.StringType(), True) for n in header]), set()
 
 
+def _ingest_file(spark: SparkSession, path: str, stem: str, table: str, target: str,
+                 date_format: str) -> tuple[str, int, int, int]:
+    """Load one download file; returns (table_name, lines, loaded, rejected)."""
+    header = (fs.read_first_line(spark, fs.list_data_files(spark, path)[0]) or "").split("\t")
+    schema, required = _schema_for(table, header)
+    checked = classify(numbered_lines(spark, path), header, schema, date_format, required).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = checked.where(F.col("reason").isNull()).select(*schema.fieldNames())
+        loaded.write.mode("append").parquet(f"{target}/{table}")
+        rejects = checked.where(F.col("reason").isNotNull()).select(
+            F.lit(f"{stem}.csv").alias("file_name"), "line_number", "line", "reason")
+        rejects.write.mode("append").parquet(f"{target}/quarantine/source={stem}")
+        counts = checked.agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")).first()
+    finally:
+        checked.unpersist()
+    return table, counts["lines"], counts["lines"] - counts["rejected"], counts["rejected"]
+
+
 def ingest_vocabulary_files(spark: SparkSession, folder: str, target: str, date_format: str = "yyyyMMdd") -> IngestResult:
     """Load every present download file of ``folder`` and append the loaded rows to
-    ``<target>/<table>`` and the rejected lines to ``<target>/quarantine`` (Parquet).
-    Missing files are skipped with a warning."""
-    summary_rows: list[tuple[str, int, int, int]] = []
-    tables: dict[str, DataFrame] = {}
+    ``<target>/<table>`` and the rejected lines to the quarantine table
+    ``<target>/quarantine`` (Parquet, one ``source=<FILE>`` folder per download file, so the
+    files load side by side without sharing an output folder). Missing files are skipped
+    with a warning."""
+    target = target.rstrip("/")
+    present = {}
     for stem, table in DOWNLOAD_TABLES.items():
         path = f"{folder.rstrip('/')}/{stem}.csv"
-        files = fs.list_data_files(spark, path)
-        if not files:
+        if fs.list_data_files(spark, path):
+            present[stem] = (path, table)
+        else:
             log.warning("download file %s.csv not found in %s; skipped", stem, folder)
-            continue
-        header = (fs.read_first_line(spark, files[0]) or "").split("\t")
-        schema, required = _schema_for(table, header)
-        checked = classify(numbered_lines(spark, path), header, schema, date_format, required).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            loaded = checked.where(F.col("reason").isNull()).select(*schema.fieldNames())
-            loaded.write.mode("append").parquet(f"{target.rstrip('/')}/{table}")
-            rejects = checked.where(F.col("reason").isNotNull()).select(
-                F.lit(f"{stem}.csv").alias("file_name"), "line_number", "line", "reason")
-            rejects.write.mode("append").parquet(f"{target.rstrip('/')}/quarantine")
-            counts = checked.agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")).first()
-        finally:
-            checked.unpersist()
-        summary_rows.append((table, counts["lines"], counts["lines"] - counts["rejected"], counts["rejected"]))
-        tables[table] = spark.read.parquet(f"{target.rstrip('/')}/{table}")
+    done = run_all({stem: (lambda stem=stem, path=path, table=table:
+                           _ingest_file(spark, path, stem, table, target, date_format))
+                    for stem, (path, table) in present.items()})
+    summary_rows = [done[stem] for stem in present]
+    tables = {table: spark.read.parquet(f"{target}/{table}") for _, table in present.values()}
     summary = spark.createDataFrame(
         summary_rows, "table_name string, lines bigint, loaded bigint, rejected bigint")
-    quarantine_path = f"{target.rstrip('/')}/quarantine"
-    quarantine = (spark.read.schema(QUARANTINE).parquet(quarantine_path) if fs.exists(spark, quarantine_path)
-                  else spark.createDataFrame([], QUARANTINE))
+    quarantine_path = f"{target}/quarantine"
+    quarantine = (spark.read.parquet(quarantine_path).select(*QUARANTINE.fieldNames())
+                  if fs.exists(spark, quarantine_path) else spark.createDataFrame([], QUARANTINE))
     return IngestResult(summary=summary, tables=tables, quarantine=quarantine)
