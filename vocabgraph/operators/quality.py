@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vocabgraph.functions.names import reltype
+
 
 def unknown_relationship_ids(concept_relationship: DataFrame, relationship: DataFrame) -> DataFrame:
     """(relationship_id, row_count): ids used by relationship rows but not listed in the
@@ -47,3 +49,24 @@ def ancestry_level_anomalies(concept_ancestor: DataFrame) -> DataFrame:
         .when((a != d) & (lo == 0), F.lit("zero_level_between_distinct"))
     )
     return concept_ancestor.select("*", anomaly.alias("anomaly")).where(F.col("anomaly").isNotNull())
+
+
+def standard_self_mapping_gaps(concept: DataFrame, concept_relationship: DataFrame) -> DataFrame:
+    """Valid standard concepts (standard_concept exactly 'S', no invalid_reason), one row per
+    concept node, with no relationship row that maps the concept to itself by an id the
+    edge-type rule reads as MAPS_TO. Code-to-standard lookups expect every such concept to
+    map to itself. Columns: concept_id, name, vocabulary_id, concept_code."""
+    self_maps = (
+        concept_relationship.where((F.col("concept_id_1") == F.col("concept_id_2"))
+                                   & (reltype("relationship_id") == F.lit("MAPS_TO")))
+        .select(F.col("concept_id_1").alias("concept_id")).distinct()
+    )
+    standard = concept.where((F.col("standard_concept") == F.lit("S")) & F.col("invalid_reason").isNull())
+    return (
+        standard.select("concept_id", F.col("concept_name").alias("name"), "vocabulary_id", "concept_code",
+                        "concept_class_id", "domain_id", "standard_concept", "valid_start_date", "valid_end_date",
+                        "invalid_reason")
+        .distinct()
+        .join(self_maps, "concept_id", "left_anti")
+        .select("concept_id", "name", "vocabulary_id", "concept_code")
+    )

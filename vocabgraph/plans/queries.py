@@ -308,6 +308,11 @@ def relationship_reverse_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.relationship_reverse_gaps(t.concept_relationship, t.relationship)
 
 
+def standard_self_mapping_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return quality.standard_self_mapping_gaps(t.concept, t.concept_relationship)
+
+
 def ancestry_level_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ancestry_level_anomalies(read_tables(spark, folder).concept_ancestor)
 
