@@ -210,6 +210,17 @@ def stored_validation_report(spark: SparkSession, root: str, concept_id: int) ->
     return validate.validation_report(node_counts, edge_counts, stored_profiles(g, [concept_id]))
 
 
+def write_validation_report(spark: SparkSession, root: str, concept_id: int) -> DataFrame:
+    """Compute the report of the published graph once, keep it as a one-row Parquet table and
+    a JSON document under ``<root>/reports/<version>/``, and return the stored row."""
+    version = graph_store.published_version(spark, root)
+    base = f"{root.rstrip('/')}/reports/{version}"
+    stored_validation_report(spark, root, concept_id).write.mode("overwrite").parquet(f"{base}/report")
+    saved = spark.read.parquet(f"{base}/report")
+    validate.report_json(saved).write.mode("overwrite").text(f"{base}/report_json")
+    return saved
+
+
 def stored_profiles(g: Graph, concept_ids: list[int] | None = None) -> DataFrame:
     """Concept profiles over stored graph tables, optionally for the given ids only.
 

@@ -379,6 +379,4 @@ def graph_clear(spark: SparkSession, folder: str) -> DataFrame:
 def graph_validation_report(spark: SparkSession, folder: str, concept_id: int = SAMPLE_CONCEPT_ID) -> DataFrame:
     root = new_work_dir(spark, "graph")
     jobs.build_and_store(read_tables(spark, folder), root)
-    report = jobs.stored_validation_report(spark, root, concept_id)
-    validate.report_json(report).coalesce(1).write.mode("overwrite").text(f"{root}/validation_report")
-    return report
+    return jobs.write_validation_report(spark, root, concept_id)
