@@ -19,20 +19,23 @@ LOOKUP_COLUMNS = ["concept_id", "name", "domain_id", "vocabulary_id", "concept_c
 
 
 def find_concepts(concept: DataFrame, name: str | None = None, code: str | None = None,
-                  label: str | None = None) -> DataFrame:
+                  label: str | None = None, labels: tuple[str, ...] = ()) -> DataFrame:
     """Concept nodes matching every given criterion exactly (case-sensitive, untrimmed):
-    ``name``, ``concept_code`` (text, leading zeros kept) and a ``label`` such as
-    'Standard'. Columns: concept_id, name, domain_id, vocabulary_id, concept_code, labels."""
+    ``name``, ``concept_code`` (text, leading zeros kept), and ``label`` or every label in
+    ``labels`` (such as 'Standard' or a domain label). The 'Standard' label is tested on
+    the flag itself, so that filter reaches the Parquet scan. Columns: concept_id, name,
+    domain_id, vocabulary_id, concept_code, labels."""
+    wanted = set(labels) | ({label} if label is not None else set())
     rows = concept
     if name is not None:
         rows = rows.where(F.col("concept_name") == F.lit(name))
     if code is not None:
         rows = rows.where(F.col("concept_code") == F.lit(code))
-    if label == "Standard":
+    if "Standard" in wanted:
         rows = rows.where(F.col("standard_concept") == F.lit("S"))
     nodes = labeled_concepts(rows)
-    if label is not None and label != "Standard":
-        nodes = nodes.where(F.array_contains("labels", label))
+    for other in sorted(wanted - {"Standard"}):
+        nodes = nodes.where(F.array_contains("labels", other))
     return nodes.select(*LOOKUP_COLUMNS)
 
 
