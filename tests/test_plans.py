@@ -43,3 +43,17 @@ def test_scans_read_only_needed_columns(spark, folder):
     for line in text.splitlines():
         if "concept_relationship.parquet" in line and "ReadSchema" in line:
             assert "valid_start_date" not in line.split("ReadSchema")[1]
+
+
+WRITING = {"vocabulary_extract", "extract_csv_write", "extract_csv_read", "bulk_import_export",
+           "bulk_import_export_id_spaces", "graph_build_from_tables", "graph_load_from_extract", "graph_clear",
+           "graph_validation_report"}
+TABLE_QUERIES = sorted(n for n, f in vars(queries).items()
+                       if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == queries.__name__
+                       and n not in WRITING)
+
+
+@pytest.mark.parametrize("name", TABLE_QUERIES)
+def test_no_pairwise_joins(spark, folder, name):
+    text = plan(getattr(queries, name)(spark, folder))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
