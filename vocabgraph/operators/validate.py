@@ -120,6 +120,18 @@ def outgoing_edges(in_domain: DataFrame, from_vocabulary: DataFrame, semantic: D
     return dom.unionByName(voc).unionByName(sem).unionByName(anc)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    The summaries read their edge list twice, once for counts and once for the samples,
+    and the two branches prune different columns, so Spark would run the edge joins twice.
+    Checkpointing cuts the lineage after the joins.
+    """
+    from vocabgraph.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _first_k(rows: DataFrame, group: list[str], order: list[Column], value: str, k: int, out: str) -> DataFrame:
     """(group..., out): the ``value`` of the first ``k`` rows of each group in ``order``."""
     w = Window.partitionBy(*group).orderBy(*order)
@@ -128,11 +140,14 @@ def _first_k(rows: DataFrame, group: list[str], order: list[Column], value: str,
     return ranked.groupBy(*group).agg(F.transform(picked, lambda x: x[value]).alias(out))
 
 
-def neighbor_summary(edges: DataFrame, k: int = SAMPLE_NEIGHBORS) -> DataFrame:
+def neighbor_summary(edges: DataFrame, k: int = SAMPLE_NEIGHBORS, shared: bool = False) -> DataFrame:
     """(concept_id, rel_type, count, sample_neighbors) per concept and outgoing edge type:
     the edge count and the target names of the first ``k`` edges in ascending (name, id)
     order; parallel edges and repeated targets count again. ``edges`` is
-    ``outgoing_edges(...)``."""
+    ``outgoing_edges(...)``; ``shared`` checkpoints it first (see ``materialize``), which
+    pays off when it comes from large joins."""
+    if shared:
+        edges = materialize(edges)
     counts = edges.groupBy("src", "rel_type").agg(F.count(F.lit(1)).alias("count"))
     order = [F.col("target_name").asc_nulls_first(), F.col("target_num").asc_nulls_first(), F.col("target_key").asc_nulls_first()]
     samples = _first_k(edges, ["src", "rel_type"], order, "target_name", k, "sample_neighbors")
@@ -141,13 +156,13 @@ def neighbor_summary(edges: DataFrame, k: int = SAMPLE_NEIGHBORS) -> DataFrame:
 
 
 def hierarchy_summary(ancestor: DataFrame, concept_names: DataFrame, concepts: DataFrame,
-                      direction: str = "incoming", k: int = SAMPLE_HIERARCHY) -> DataFrame:
+                      direction: str = "incoming", k: int = SAMPLE_HIERARCHY, shared: bool = False) -> DataFrame:
     """(concept_id, count, sample_ancestors) for every concept id in ``concepts``.
 
     ``incoming`` follows HAS_ANCESTOR edges into the concept, so the names are its
     descendants; this is what the validation report has always shown under "ancestors".
     ``outgoing`` follows edges out of it and gives its true ancestors. Count 0 and [] when
-    there are none.
+    there are none. ``shared`` checkpoints the joined edges first (see ``materialize``).
     """
     if direction == "incoming":
         key, other = "dst", "src"
@@ -157,6 +172,8 @@ def hierarchy_summary(ancestor: DataFrame, concept_names: DataFrame, concepts: D
         raise ValueError(f"direction must be 'incoming' or 'outgoing', not {direction!r}")
     edges = ancestor.select(F.col(key).alias("concept_id"), F.col(other).alias("other")).join(
         concept_names.withColumnRenamed("concept_id", "other"), "other")
+    if shared:
+        edges = materialize(edges)
     counts = edges.groupBy("concept_id").agg(F.count(F.lit(1)).alias("count"))
     order = [F.col("name").asc_nulls_first(), F.col("other").asc_nulls_first()]
     samples = _first_k(edges, ["concept_id"], order, "name", k, "sample_ancestors")

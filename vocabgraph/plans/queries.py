@@ -193,12 +193,12 @@ def _outgoing(t) -> DataFrame:
 
 
 def neighbor_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.neighbor_summary(_outgoing(read_tables(spark, folder)))
+    return validate.neighbor_summary(_outgoing(read_tables(spark, folder)), shared=True)
 
 
 def _hierarchy(t, direction: str) -> DataFrame:
     return validate.hierarchy_summary(graph.ancestry_rows(t.concept_ancestor), _concept_names(t),
-                                      extract.concept_ids(t.concept), direction)
+                                      extract.concept_ids(t.concept), direction, shared=True)
 
 
 def hierarchy_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def _synonym_counts(t) -> DataFrame:
 def concept_profiles(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return validate.concept_profiles(graph.labeled_concepts(t.concept), _synonym_counts(t),
-                                     validate.neighbor_summary(_outgoing(t)), _hierarchy(t, "incoming"))
+                                     validate.neighbor_summary(_outgoing(t), shared=True), _hierarchy(t, "incoming"))
 
 
 # Lookups --------------------------------------------------------------------------------
