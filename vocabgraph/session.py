@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 def spark_session(app_name: str = "vocabgraph", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution on (runtime partition coalescing, skew-join
-    splitting and size-checked broadcast conversion) and the web UI off."""
+    splitting and size-checked broadcast conversion), the web UI off, and checkpoint files
+    removed by Spark once nothing refers to them."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
@@ -24,6 +25,7 @@ def spark_session(app_name: str = "vocabgraph", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
