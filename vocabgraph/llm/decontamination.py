@@ -1,7 +1,7 @@
 """Removal of benchmark passages from a corpus by latent semantic retrieval.
 
-Corpus passages become TF-IDF rows over the words of the benchmark. A randomised SVD, whose
-sums are taken in the partitions, finds the directions in which those words occur together.
+Corpus passages become TF-IDF rows over the telling words of the benchmark. A randomised SVD,
+whose sums are taken in the partitions, finds the directions in which those words occur together.
 Passages close to a benchmark item in that space are candidates. For each one the longest
 common subsequence of words decides, with the item's answer (or closing words) required
 where the match is no near-verbatim copy, so that paraphrases are found too.
@@ -12,6 +12,8 @@ Only what grows with the benchmark reaches the driver: its vocabulary and the fa
 from __future__ import annotations
 
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,32 +22,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vocabgraph.llm.common import text_of
+from vocabgraph.llm.common import stored, text_of
 
 #: Passages overlap by half: each is two neighbouring steps of so many words.
 STEP_WORDS = 24
 #: Rank of the SVD, and directions sampled beyond it.
-RANK, SPARE = 64, 8
+RANK, SPARE = 128, 8
+#: A word tells passages apart if at most this share of documents has it. Each item keeps its
+#: rarest words in any case, so none is lost when all its words are common.
+RARE, KEPT = 0.005, 8
 #: Shorter items are phrases that any text may hold, and are left out.
 LEAST_WORDS = 8
-_TRIM = re.compile(r"^\W+|\W+$")
+_PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‘’‚…–—·"
 _SENTENCE = re.compile(r"(?<=[.?!])\s+")
 
 
 def _words(text: str) -> list[str]:
-    return [w for w in (_TRIM.sub("", t) for t in text.lower().split()) if w]
+    return [w for w in (t.strip(_PUNCTUATION) for t in text.lower().split()) if w]
 
 
 class _Terms(dict):
-    """The number of each written form's word in the vocabulary, -1 if it has none."""
+    """The number of each written form's word in the vocabulary: -1 if it has none, -2 if the
+    form is no word."""
 
     def __init__(self, vocabulary: dict[str, int]):
+        super().__init__()
         self.vocabulary = vocabulary
 
     def __missing__(self, form: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 1_000_000:
             self.clear()
-        word = _TRIM.sub("", form)
+        word = form.strip(_PUNCTUATION)
         self[form] = number = self.vocabulary.get(word, -1) if word else -2
         return number
 
@@ -106,65 +113,103 @@ def _row_sums(values: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.add.reduceat(values, at, axis=0), step[at]
 
 
-def factorise(docs: DataFrame, bench: Benchmark, text_col: str, seed: int = 11) -> np.ndarray:
-    """For each word of the benchmark its IDF times its row of the leading right singular vectors
-    of the corpus' TF-IDF passages, from two passes over the corpus."""
-    words, width = len(bench.vocabulary), RANK + SPARE
-    texts = docs.select(text_of(text_col).alias("text"))
+def _telling_words(texts: DataFrame, bench: Benchmark) -> np.ndarray:
+    """The IDF of every word of the benchmark over all documents, 0 for words too common to tell
+    passages apart."""
     vocabulary = bench.vocabulary
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter = Counter()
+        for batch in batches:
+            total[""] += batch.num_rows
+            for text in batch.column(0).to_pylist():
+                total.update(vocabulary.keys() & text.lower().split())
+        yield pa.record_batch([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())],
+                              names=["word", "n"])
+
+    counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n")).collect()
+    frequency, documents = np.zeros(len(vocabulary)), 1
+    for word, n in counted:  # a row per word of the benchmark
+        if word:
+            frequency[vocabulary[word]] = n
+        else:
+            documents = max(1, n)
+    telling = frequency <= RARE * documents
+    for item in bench.items:
+        words = np.unique(item)
+        telling[words[np.argsort(frequency[words], kind="stable")[:KEPT]]] = True
+    return np.log((2 + documents) / (1 + frequency)) * telling
 
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        terms, sums, passages = _Terms(vocabulary), np.zeros((width + 1, words)), 0
-        for batch in _text_batches(batches):
-            number, _, step = _numbered(batch.column(0).to_pylist(), terms)
-            if not len(number):
-                continue
-            passages += int(step[-1]) + 1
-            signs = random.choice(np.array([-1.0, 1.0], np.float32), (width, int(step[-1]) + 1))
-            number, step = number[number >= 0], step[number >= 0]
-            for i in range(width):
-                sums[i] += np.bincount(number, signs[i][step], words)
-            sums[width] += np.bincount(np.unique(step.astype(np.int64) * words + number) % words, minlength=words)
-        used = np.append(np.flatnonzero(sums[width]), words)
-        rows = [*sums.T[used[:-1]].astype(np.float32).tolist(), [float(passages)]]
-        yield pa.record_batch([pa.array(used), pa.array(rows, pa.list_(pa.float64()))], names=["term", "sums"])
+
+def _summed(passages: DataFrame, part_sums, size: int, width: int) -> np.ndarray:
+    """A (size, width) matrix added up over all partitions. ``part_sums`` gives a partition's."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = part_sums(batches)
+        used = np.flatnonzero(total.any(1))
+        yield pa.record_batch([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], names=["row", "sums"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for term, row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                total[term] = total.get(term, 0) + row.values.to_numpy()
-        yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array([v.tolist() for v in total.values()], pa.list_(
-            pa.float64()))], names=["term", "sums"])
-
-    kind = "term long, sums array<double>"
-    sums, passages = np.zeros((words, width + 1)), 1.0
-    for term, row in texts.mapInArrow(sketch, kind).repartition("term").mapInArrow(add_up, kind).collect():
-        if term < words:
-            sums[term] = row
-        else:
-            passages = max(1.0, row[0])
-    idf = np.log((1 + passages) / (1 + sums[:, width]))
-    basis, _ = np.linalg.qr(idf[:, None] * sums[:, :width])
-    weighted = (idf[:, None] * basis).astype(np.float32)
+            for row, sums in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[row] = total.get(row, 0) + sums.values.to_numpy()
+        yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.list_(pa.float64()))],
+                              names=["row", "sums"])
+
+    out, kind = np.zeros((size, width)), "row long, sums array<double>"
+    for row, sums in passages.mapInArrow(rows, kind).repartition("row").mapInArrow(add_up, kind).toLocalIterator():
+        out[row] = sums
+    return out
+
 
-    def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, total = _Terms(vocabulary), np.zeros((weighted.shape[1],) * 2)
+def factorise(docs: DataFrame, bench: Benchmark, text_col: str, seed: int = 11) -> np.ndarray:
+    """For each word of the benchmark its IDF times its row of the leading right singular vectors
+    of the corpus' TF-IDF passages."""
+    texts = docs.select(text_of(text_col).alias("text"))
+    idf = _telling_words(texts, bench)
+    words, width, vocabulary = len(idf), RANK + SPARE, bench.vocabulary
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = _Terms(vocabulary)
         for batch in _text_batches(batches):
             number, _, step = _numbered(batch.column(0).to_pylist(), terms)
-            if (number >= 0).any():
-                rows, _ = _row_sums(weighted[number[number >= 0]], step[number >= 0])
+            telling = (number >= 0) & (idf[number] > 0)
+            number, step = number[telling], step[telling]
+            starts = np.flatnonzero(np.append(True, step[1:] != step[:-1])) if len(step) else np.zeros(0, int)
+            ends = pa.array(np.append(starts, len(step)).astype(np.int32))
+            yield pa.record_batch([pa.ListArray.from_arrays(ends, pa.array(number))], names=["words"])
+
+    matrix = stored(texts.mapInArrow(passages, "words array<int>"), "passages")
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            lists = batch.column(0)
+            yield lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        from pyspark import TaskContext
+
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        sums = np.zeros((width, words))
+        for word, passage in entries(batches):
+            signs = random.choice(np.array([-1.0, 1.0]), (width, len(passage) and int(passage[-1]) + 1))
+            for i in range(width):
+                sums[i] += np.bincount(word, signs[i][passage], words)
+        return sums.T
+
+    basis, _ = np.linalg.qr(idf[:, None] * _summed(matrix, sketch, words, width))
+    weighted = idf[:, None] * basis
+
+    def gram(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((weighted.shape[1],) * 2)
+        for word, passage in entries(batches):
+            if len(word):
+                rows, _ = _row_sums(weighted[word], passage)
                 total += rows.T @ rows
-        yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total.tolist(), pa.list_(pa.float64()))],
-                              names=["term", "sums"])
+        return total
 
-    square = np.zeros((weighted.shape[1],) * 2)
-    for i, row in texts.mapInArrow(gram, kind).repartition("term").mapInArrow(add_up, kind).collect():
-        square[i] = row
-    _, turn = np.linalg.eigh(square)
+    _, turn = np.linalg.eigh(_summed(matrix, gram, weighted.shape[1], weighted.shape[1]))
     return (weighted @ turn[:, ::-1][:, :RANK]).astype(np.float32)
 
 
@@ -217,12 +262,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         owner = np.array(owner)
         targets = np.stack([latent[p].sum(0) for p in pieces])
         targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
+        telling = latent.any(1)
         masks, answer_masks = [_masks(i) for i in bench.items], [_masks(a) for a in bench.answers]
         for batch in _text_batches(batches):
             number, begin, step = _numbered(batch.column("text").to_pylist(), terms)
             found: dict[tuple[int, int], tuple[float, float, bool]] = {}
-            if (number >= 0).any():
-                sums, steps = _row_sums(latent[number[number >= 0]], step[number >= 0])
+            used = (number >= 0) & telling[number]
+            if used.any():
+                sums, steps = _row_sums(latent[number[used]], step[used])
                 rows = np.zeros((int(step[-1]) + 2, latent.shape[1]), np.float32)
                 rows[steps] = sums
                 word_of_step = np.searchsorted(step, np.arange(int(step[-1]) + 1))

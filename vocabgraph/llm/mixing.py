@@ -127,3 +127,13 @@ def _take(rows: DataFrame, id_col: str) -> DataFrame:
     return rows.withColumn("__end", end).withColumn(
         "taken", (rounds * F.col("size") + covered(F.col("start"), stop)
                   + covered(F.lit(0), stop - F.col("length"))).cast("long"))
+
+
+def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The mix itself, in whole documents with the columns of ``docs``: each as often as the mix
+    takes its words, to the nearest whole copy. Documents without words are not in it."""
+    mixed = mix_sources(docs.select(F.struct("*").alias("row"), *[
+        F.col(options.get(name, default)).alias(default) for name, default in (("id_col", "doc_id"), ("source_col", "source"))
+    ], F.col(text_col).alias("text")), **{k: v for k, v in options.items() if k not in ("id_col", "source_col")})
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

@@ -8,6 +8,7 @@ as toxic as its worst passage, so a few words count the same in a short text and
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 from vocabgraph.llm.common import text_of
 
 NGRAMS = (3, 4, 5)
-BUCKETS = 1 << 18
-#: Passages overlap by half: each is two neighbouring steps of so many words.
-STEP_WORDS = 4
+BUCKETS = 1 << 17
+#: Passages overlap by half: each is two neighbouring steps of so many words. Short ones keep a
+#: single insult from fading among other words.
+STEP_WORDS = 1
 #: Characters whose n-grams are held in memory at a time.
 CHUNK_CHARS = 1 << 21
 
+_BLANK = re.compile("[\x00-\x20\xa0\u2000-\u200b\u3000]+")
+
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-gram buckets of the texts, the step each one lies in, and the text of each step."""
@@ -99,10 +103,20 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
     label = np.array(toxic, float)
     if not len(label) or label.min() == label.max():
         return ToxicityModel(np.zeros(BUCKETS), 8.0 if len(label) and label[0] else -8.0)
-    bucket, place, owner = _grams(texts)
-    counts = np.bincount(place, minlength=len(owner))
+    # Scores add up over words, so each distinct word's n-grams are held once.
+    number: dict[str, int] = {}
+    words = [[number.setdefault(w, len(number)) for w in _BLANK.split(t.lower()) if w] for t in texts]
+    bucket, word_of_gram, _ = _grams(list(number))
+    grams = np.bincount(word_of_gram, minlength=len(number))
+    lengths = np.array([len(w) for w in words])
+    steps = -(-lengths // STEP_WORDS)
+    owner = np.repeat(np.arange(len(texts)), steps)
+    place = np.repeat(np.cumsum(steps) - steps, lengths) + np.concatenate([np.arange(n) for n in lengths]) // STEP_WORDS
+    word = np.concatenate([np.array(w, np.int64) for w in words])
+    counts = np.bincount(place, grams[word], len(owner))
     text_grams = np.maximum(np.bincount(owner, counts, len(texts)), 1)
-    first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
+    follows = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
     balance = np.where(label > 0, 0.5 / label.mean(), 0.5 / (1 - label.mean())) / len(label)
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
@@ -111,7 +125,8 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, bias)]
     for epoch in range(epochs):
         side = softmax[:, 1] - softmax[:, 0]
-        sums = np.bincount(place, (vectors @ side)[bucket], len(owner))
+        of_word = np.bincount(word_of_gram, (vectors @ side)[bucket], len(number))
+        sums = np.bincount(place, of_word[word], len(owner))
         if epoch < warm_up:
             logit = np.bincount(owner, sums, len(texts)) / text_grams
         else:
@@ -125,13 +140,10 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
         else:
             best = np.flatnonzero(mean == logit[owner])
             best = best[np.append(True, owner[best][1:] != owner[best][:-1])]
-            after = best[np.append(owner[1:] == owner[:-1], False)[best]] + 1
-            grams = counts.astype(float)
-            grams[after - 1] += counts[after]
-            share[best] = error[owner[best]] / np.maximum(grams[best], 1)
-            share[after] = share[after - 1]
-        used = np.flatnonzero(share[place])
-        pull = np.bincount(bucket[used], share[place[used]], BUCKETS)
+            size = counts[best] + np.where(follows[best], np.append(counts[1:], 0)[best], 0)
+            share[best] = error[owner[best]] / np.maximum(size, 1)
+            share[best[follows[best]] + 1] = share[best[follows[best]]]
+        pull = np.bincount(bucket, np.bincount(word, share[place], len(number))[word_of_gram], BUCKETS)
         toward = vectors.T @ pull
         gradients = (np.outer(pull, side).astype(np.float32), np.stack([-toward, toward], 1),
                      np.array([-error.sum(), error.sum()]))
@@ -149,7 +161,7 @@ def held_out(id_col: str) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", rows_per_class: int = 1000) -> ToxicityModel:
+                 label_col: str = "toxic", rows_per_class: int = 1500) -> ToxicityModel:
     """Train on at most ``rows_per_class`` labelled documents of each class, outside the held-out
     third. They are chosen by a hash of the id; their whole texts go to the driver. Null labels
     and ids are left out."""
