@@ -65,8 +65,8 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Encode what is not known yet; returns all that is known, these pieces included."""
-        if len(self.known) > MEMORY:
-            self.known.clear()
+        if len(self.known) > MEMORY:  # common pieces are among these, too, and stay
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         new = [p for p in pieces if p not in self.known]
         for i in range(0, len(new), 10_000):
             self.known.update(zip(new[i:i + 10_000], self.encode(new[i:i + 10_000]), strict=True))
