@@ -1,10 +1,11 @@
 """The stored graph is replaced as a whole, and a key violation writes nothing."""
 
 import os
+import time
 
 import pytest
 
-from tests.fixtures import TINY, write_release
+from tests.fixtures import D0, D1, TINY, write_release
 from vocabgraph.plans import jobs
 from vocabgraph.sources import graph_store
 from vocabgraph.sources.tables import read_tables
@@ -12,19 +13,20 @@ from vocabgraph.sources.tables import read_tables
 
 def test_duplicate_key_fails_before_writing(spark, tmp_path):
     good = write_release(spark, str(tmp_path / "good"), TINY)
-    bad_rows = dict(TINY)
-    # Made-up conflicting row: the same id as Aspirin with another name.
-    bad_rows["concept"] = TINY["concept"] + [(1001, "Aspirin 2", "Drug", "RxNorm", "Ingredient", "S", "A1",
-                                               TINY["concept"][0][7], TINY["concept"][0][8], None)]
+    # Invented conflicts: 30 ids that two concepts with different names carry.
+    bad_rows = TINY | {"concept": TINY["concept"] + [
+        (i, name, "Place", "LeafCodes", "Field", "S", "f", D0, D1, None) for i in range(500, 530) for name in ("north", "south")]}
     bad = write_release(spark, str(tmp_path / "bad"), bad_rows)
     root = str(tmp_path / "graph")
     v1 = jobs.build_and_store(read_tables(spark, good), root)
     with pytest.raises(graph_store.DuplicateKeyError) as err:
         jobs.build_and_store(read_tables(spark, bad), root)
-    assert err.value.total == 1 and err.value.sample[0][:2] == ("Concept", "1001")
+    found = {(r["kind"], r["node_key"], r["count"]) for r in err.value.keys.collect()}
+    assert err.value.total == 30 and found == {("Concept", str(i), 2) for i in range(500, 530)}
+    assert not err.value.path.startswith(root)
     assert graph_store.published_version(spark, root) == v1
     assert os.listdir(os.path.join(root, "versions")) == [v1]
-    assert graph_store.open_graph(spark, root).concept_nodes.count() == 3
+    assert graph_store.open_graph(spark, root).concept_nodes.count() == 4
 
 
 def test_exact_repeats_are_not_violations(spark, tmp_path):
@@ -34,7 +36,7 @@ def test_exact_repeats_are_not_violations(spark, tmp_path):
     root = str(tmp_path / "graph")
     jobs.build_and_store(read_tables(spark, folder), root)
     counts = {r["table_name"]: r["row_count"] for r in graph_store.table_counts(spark, root).collect()}
-    assert counts["concept_nodes"] == 3 and counts["in_domain_edges"] == 3
+    assert counts["concept_nodes"] == 4 and counts["in_domain_edges"] == 4
 
 
 def test_unpublished_version_is_invisible(spark, tmp_path):
@@ -45,7 +47,7 @@ def test_unpublished_version_is_invisible(spark, tmp_path):
     stray = graph_store.new_version()
     graph_store.write_table(spark.createDataFrame([], graph_store.GRAPH_SCHEMAS["concept_nodes"]), root, stray, "concept_nodes")
     assert graph_store.published_version(spark, root) == v1
-    assert graph_store.open_graph(spark, root).concept_nodes.count() == 3
+    assert graph_store.open_graph(spark, root).concept_nodes.count() == 4
     v2 = jobs.build_and_store(read_tables(spark, folder), root)
     assert graph_store.published_version(spark, root) == v2 and v2 > v1
 
@@ -65,3 +67,12 @@ def test_schemas_survive_clearing(spark, tmp_path):
 def test_nothing_published_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         graph_store.open_graph(spark, str(tmp_path / "none"))
+
+
+def test_the_build_published_last_is_read(spark, tmp_path):
+    root = str(tmp_path / "graph")
+    early, late = graph_store.new_version(), graph_store.new_version()
+    graph_store.publish(spark, root, late)
+    time.sleep(0.01)
+    graph_store.publish(spark, root, early)
+    assert graph_store.published_version(spark, root) == early

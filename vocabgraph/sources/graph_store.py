@@ -3,11 +3,11 @@
 Layout under a graph root folder::
 
     versions/<version>/<table>/     the seven tables of one build
-    published/<version>             an empty marker, created after all seven are written
+    published/<time>~<version>      an empty marker, created after all seven are written
 
-Readers open the greatest published version, so they see either the previous graph or
-the new one, never a mix. A build that stops midway leaves an unpublished version that no
-reader opens, and a rerun writes a fresh one. Version names sort by creation time.
+Markers start with the time of publishing, and readers open the version published last, so
+they see either the previous graph or the new one, never a mix. A build that stops midway
+leaves an unpublished version that no reader opens, and a rerun writes a fresh one.
 Earlier versions are left in place for readers that still hold them open.
 """
 
@@ -22,35 +22,37 @@ from pyspark.sql import functions as F
 from vocabgraph.operators.graph import Graph
 from vocabgraph.operators.validate import duplicate_keys
 from vocabgraph.schemas import GRAPH_SCHEMAS
+from vocabgraph.session import new_work_dir
 from vocabgraph.sources import fs
 from vocabgraph.sources.concurrent import run_all
 
 
 class DuplicateKeyError(ValueError):
-    """Node keys carried by more than one node of their kind; nothing was written."""
+    """Node keys carried by more than one node of their kind; nothing of the graph was written.
 
-    def __init__(self, total: int, sample: list[tuple[str, str, int]]):
-        self.total = total
-        self.sample = sample
-        shown = ", ".join(f"{k} {key!r} x{n}" for k, key, n in sample)
-        super().__init__(f"{total} node keys are not unique: {shown}")
+    ``keys`` has them all (kind, node_key, count), stored as Parquet under ``path``."""
+
+    def __init__(self, keys: DataFrame, path: str):
+        self.keys, self.path, self.total = keys, path, keys.count()
+        super().__init__(f"{self.total} node keys are not unique; they are listed in {path}")
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:
-    """The greatest published version under ``root``, or None."""
+    """The version published last under ``root``, or None."""
     names = fs.list_names(spark, f"{root.rstrip('/')}/published")
-    return names[-1] if names else None
+    return names[-1].rpartition("~")[2] if names else None
 
 
-def check_unique_keys(concept_nodes: DataFrame, domain_nodes: DataFrame, vocabulary_nodes: DataFrame,
-                      shown: int = 20) -> None:
+def check_unique_keys(concept_nodes: DataFrame, domain_nodes: DataFrame, vocabulary_nodes: DataFrame) -> None:
     """Raise DuplicateKeyError when a concept, domain or vocabulary key is carried by two
-    nodes of its kind. One aggregate job; only a bounded sample reaches the driver."""
-    dups = duplicate_keys(concept_nodes, domain_nodes, vocabulary_nodes)
-    sample = [(r["kind"], r["node_key"], r["count"]) for r in dups.limit(shown).collect()]
-    if sample:
-        total = len(sample) if len(sample) < shown else dups.count()
-        raise DuplicateKeyError(total, sample)
+    nodes of its kind. All such keys are written to the work folder, outside the graph."""
+    spark = concept_nodes.sparkSession
+    path = new_work_dir(spark, "duplicate-keys")
+    found = duplicate_keys(concept_nodes, domain_nodes, vocabulary_nodes)
+    found.write.parquet(path)
+    keys = spark.read.schema(found.schema).parquet(path)
+    if not keys.isEmpty():
+        raise DuplicateKeyError(keys, path)
 
 
 def new_version() -> str:
@@ -68,7 +70,7 @@ def write_table(df: DataFrame, root: str, version: str, name: str) -> str:
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
     """Make ``version`` the graph readers open: one marker file, created last."""
-    fs.write_text_file(spark, f"{root.rstrip('/')}/published/{version}", "")
+    fs.write_text_file(spark, f"{root.rstrip('/')}/published/{int(time.time() * 1000):015d}~{version}", "")
 
 
 def store_graph(graph: Graph, root: str, check_keys: bool = True) -> str:
