@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vocabgraph.schemas import NULLABLE_COLUMNS, SOURCE_SCHEMAS
+from vocabgraph.session import new_work_dir
 from vocabgraph.sources import fs
 from vocabgraph.sources.concurrent import run_all
 
@@ -50,13 +51,20 @@ QUARANTINE = T.StructType([
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_number, line) of a text file, or of a folder's part files taken in name order
-    as one file; the first line is number 1. Lines end at '\\n' only."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    as one file; the first line is number 1. Lines end at '\\n' only.
+
+    The lines are written to the work folder with their place in the scan. Counting and
+    numbering both read that copy, so a later scan that cuts the file elsewhere cannot
+    misplace or lose a line."""
+    scanned = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
     )
+    copy = new_work_dir(spark, "lines")
+    scanned.write.parquet(copy)
+    raw = spark.read.schema(scanned.schema).parquet(copy)
     splits = raw.groupBy("_file", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
