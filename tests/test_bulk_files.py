@@ -6,42 +6,41 @@ import os
 
 from vocabgraph.plans import jobs
 
-# Made-up extract files for the test; NULL is an unquoted empty field.
+# Extract files invented for these tests; NULL is an unquoted empty field.
 EXTRACT = {
-    "domain.csv": 'domain_id,domain_name,domain_concept_id\n"Drug","Drug","1"\n"Condition","Condition","2"\n',
+    "domain.csv": 'domain_id,domain_name,domain_concept_id\n"Exposure","Exposure, any","61"\n',
     "vocabulary.csv": ('vocabulary_id,vocabulary_name,vocabulary_reference,vocabulary_version,vocabulary_concept_id\n'
-                       '"RxNorm","RxNorm","ref1","v1","101"\n"SNOMED","SNOMED","ref2","v2","102"\n'),
+                       '"LeafCodes","Leaf codes",,"3b","81"\n'),
     "concepts_optimized.csv": (
         'concept_id,concept_name,domain_id,vocabulary_id,concept_class_id,standard_concept,concept_code,'
         'valid_start_date,valid_end_date,invalid_reason,synonyms\n'
-        '"1001","Aspirin","Drug","RxNorm","Ingredient","S","A1","2000-01-01","2099-12-31",,"acetylsalicylic acid"\n'
-        '"1002","Headache","Condition","SNOMED","Finding","S","B2","2000-01-01","2099-12-31",,\n'
-        '"1003","Pain Killer","Drug/Device","RxNorm","Ingredient",,"C3","2000-01-01","2099-12-31",,"pain reliever|analgesic"\n'),
+        '"31","Moss","Exposure","LeafCodes","Plant","S","004","2011-05-02","2088-08-08",,"bryum|peat moss"\n'
+        '"32","Wet stone","Place/Thing","RockCodes","Stone",,"r7","2011-05-02","2019-01-01","D",\n'),
     "concept_relationship.csv": (
         'concept_id_1,concept_id_2,relationship_id,valid_start_date,valid_end_date,invalid_reason\n'
-        '"1001","1002","treats","2000-01-01","2099-12-31",\n"1003","1001","maps to","2000-01-01","2099-12-31",\n'),
+        '"31","32","grows on","2011-05-02","2019-01-01","D"\n"31","99","near (by)","2011-05-02","2088-08-08",\n'
+        '"32","31","carries","2011-05-02","2088-08-08",\n'),
     "concept_ancestor.csv": (
         'descendant_concept_id,ancestor_concept_id,min_levels_of_separation,max_levels_of_separation\n'
-        '"1001","1003","1","1"\n'),
+        '"31","31","0","0"\n"31","77","2","3"\n'),
 }
 
 EXPECTED = {
-    "nodes_domain.csv": [":ID,domain_name,domain_concept_id,:LABEL", "Drug,Drug,1,Domain", "Condition,Condition,2,Domain"],
+    "nodes_domain.csv": [":ID,domain_name,domain_concept_id,:LABEL", 'Exposure,"Exposure, any",61,Domain'],
     "nodes_vocabulary.csv": [":ID,vocabulary_name,vocabulary_reference,vocabulary_version,vocabulary_concept_id,:LABEL",
-                             "RxNorm,RxNorm,ref1,v1,101,Vocabulary", "SNOMED,SNOMED,ref2,v2,102,Vocabulary"],
+                             "LeafCodes,Leaf codes,,3b,81,Vocabulary"],
     "nodes_concept.csv": [
         ":ID,name:string,concept_code:string,standard_concept:string,invalid_reason:string,valid_start_date:date,"
         "valid_end_date:date,synonyms:string[],:LABEL",
-        "1001,Aspirin,A1,S,,2000-01-01,2099-12-31,acetylsalicylic acid,Concept;Drug;Standard",
-        "1002,Headache,B2,S,,2000-01-01,2099-12-31,,Concept;Condition;Standard",
-        "1003,Pain Killer,C3,,,2000-01-01,2099-12-31,pain reliever|analgesic,Concept;DrugDevice"],
-    "rels_in_domain.csv": [":START_ID,:END_ID,:TYPE", "1001,Drug,IN_DOMAIN", "1002,Condition,IN_DOMAIN",
-                           "1003,Drug/Device,IN_DOMAIN"],
-    "rels_from_vocabulary.csv": [":START_ID,:END_ID,:TYPE", "1001,RxNorm,FROM_VOCABULARY", "1002,SNOMED,FROM_VOCABULARY",
-                                 "1003,RxNorm,FROM_VOCABULARY"],
+        "31,Moss,004,S,,2011-05-02,2088-08-08,bryum|peat moss,Concept;Exposure;Standard",
+        "32,Wet stone,r7,,D,2011-05-02,2019-01-01,,Concept;PlaceThing"],
+    "rels_in_domain.csv": [":START_ID,:END_ID,:TYPE", "31,Exposure,IN_DOMAIN", "32,Place/Thing,IN_DOMAIN"],
+    "rels_from_vocabulary.csv": [":START_ID,:END_ID,:TYPE", "31,LeafCodes,FROM_VOCABULARY", "32,RockCodes,FROM_VOCABULARY"],
     "rels_semantic.csv": [":START_ID,:END_ID,valid_start_date:date,valid_end_date:date,invalid_reason:string,:TYPE",
-                          "1001,1002,2000-01-01,2099-12-31,,TREATS", "1003,1001,2000-01-01,2099-12-31,,MAPS_TO"],
-    "rels_ancestor.csv": [":START_ID,:END_ID,min_levels:int,max_levels:int,:TYPE", "1001,1003,1,1,HAS_ANCESTOR"],
+                          "31,32,2011-05-02,2019-01-01,D,GROWS_ON", "31,99,2011-05-02,2088-08-08,,NEAR_BY",
+                          "32,31,2011-05-02,2088-08-08,,CARRIES"],
+    "rels_ancestor.csv": [":START_ID,:END_ID,min_levels:int,max_levels:int,:TYPE", "31,31,0,0,HAS_ANCESTOR",
+                          "31,77,2,3,HAS_ANCESTOR"],
 }
 
 
@@ -77,9 +76,9 @@ def test_rerun_replaces(spark, tmp_path):
     write_extract(src)
     jobs.bulk_import_from_extract(spark, src, out).collect()
     again = {r["file_name"]: r["records"] for r in jobs.bulk_import_from_extract(spark, src, out).collect()}
-    assert again["rels_in_domain.csv"] == 3
+    assert again["rels_in_domain.csv"] == 2
     header, body = read_dataset(os.path.join(out, "rels_in_domain.csv"))
-    assert len(header) == 1 and len(body) == 3
+    assert len(header) == 1 and len(body) == 2
 
 
 def test_id_spaces_headers(spark, tmp_path):

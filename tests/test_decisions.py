@@ -39,7 +39,7 @@ def test_every_concept_gets_a_profile_including_id_zero(spark, tmp_path):
     rows["concept"] = TINY["concept"] + [(0, "No matching concept", "Metadata", "None", "Undefined", None, "NMC", D0, D1, None)]
     folder = write_release(spark, str(tmp_path / "t"), rows)
     p = {r["concept_id"]: r for r in queries.concept_profiles(spark, folder).collect()}
-    assert set(p) == {0, 1001, 1002, 1003}
+    assert set(p) == {0, 70011, 70012, 70013, 70014}
     assert p[0]["relationships_summary"] == {} and p[0]["ancestors_summary"]["count"] == 0
 
 

@@ -12,7 +12,6 @@ Layout:
                 bulk import CSV, the versioned graph store)
     operators/  DataFrame -> DataFrame steps (extract, graph, bulk, validate, lookup)
     plans/      end-to-end jobs and one function per named query
-    streaming/  no streaming sources exist in this domain; see its docstring
 """
 
 __version__ = "0.1.0"

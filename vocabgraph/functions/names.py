@@ -44,8 +44,7 @@ def reltype(c: Column | str, dialect: str = "bulk") -> Column:
     """
     s = F.coalesce(_as_col(c), F.lit(""))
     if dialect == "bulk":
-        spaced = F.trim(F.regexp_replace(s, _NON_ALNUM, " "))
-        return F.upper(F.regexp_replace(spaced, " ", "_"))
+        return F.upper(F.btrim(F.regexp_replace(s, _NON_ALNUM, "_"), F.lit("_")))
     if dialect == "online":
         return F.upper(F.regexp_replace(s, _NON_ALNUM_UNDERSCORE, "_"))
     raise ValueError(f"unknown edge-type dialect {dialect!r}; use 'bulk' or 'online'")
