@@ -12,7 +12,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,9 @@ BUCKETS = 1 << 17
 #: single insult from fading among other words.
 STEP_WORDS = 1
 #: Characters whose n-grams are held in memory at a time.
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 18
+#: Texts turned into Python strings at a time.
+SLICE_ROWS = 500
 
 _BLANK = re.compile("[\x00-\x20\xa0\u2000-\u200b\u3000]+")
 
@@ -63,11 +65,12 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (np.concatenate(buckets or [none]), np.concatenate(places or [none]), np.repeat(np.arange(len(texts)), steps))
 
 
-def _passages(sums: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The mean over the passage that starts at each step."""
-    joined = np.append(owner[1:] == owner[:-1], False)
-    after = np.where(joined, np.append(sums[1:], 0), 0), np.where(joined, np.append(counts[1:], 0), 0)
-    return (sums + after[0]) / np.maximum(counts + after[1], 1)
+def _passages(steps: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The sum over the passage that starts at each step: the step and the next, if that one
+    ``follows`` in the same text."""
+    total = steps.astype(float)
+    total[:-1] += steps[1:] * follows[:-1]
+    return total
 
 
 @dataclass
@@ -88,7 +91,9 @@ class ToxicityModel:
             bucket, place, owner = _grams(texts[at:stop])
             if len(owner):
                 sums = np.bincount(place, self.weights[bucket], len(owner))
-                mean = _passages(sums, np.bincount(place, minlength=len(owner)), owner)
+                follows = np.append(owner[1:] == owner[:-1], False)
+                counts = np.bincount(place, minlength=len(owner))
+                mean = _passages(sums, follows) / np.maximum(_passages(counts, follows), 1)
                 first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
                 out[at + owner[first]] = self.bias + np.maximum.reduceat(mean, first)
             at = stop
@@ -105,18 +110,20 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
         return ToxicityModel(np.zeros(BUCKETS), 8.0 if len(label) and label[0] else -8.0)
     # Scores add up over words, so each distinct word's n-grams are held once.
     number: dict[str, int] = {}
-    words = [[number.setdefault(w, len(number)) for w in _BLANK.split(t.lower()) if w] for t in texts]
+    words = [np.array([number.setdefault(w, len(number)) for w in _BLANK.split(t.lower()) if w], np.int32) for t in texts]
     bucket, word_of_gram, _ = _grams(list(number))
     grams = np.bincount(word_of_gram, minlength=len(number))
     lengths = np.array([len(w) for w in words])
     steps = -(-lengths // STEP_WORDS)
-    owner = np.repeat(np.arange(len(texts)), steps)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), steps)
     place = np.repeat(np.cumsum(steps) - steps, lengths) + np.concatenate([np.arange(n) for n in lengths]) // STEP_WORDS
-    word = np.concatenate([np.array(w, np.int64) for w in words])
+    word = np.concatenate(words)
     counts = np.bincount(place, grams[word], len(owner))
     text_grams = np.maximum(np.bincount(owner, counts, len(texts)), 1)
     first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
     follows = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
+    size = np.maximum(_passages(counts, follows), 1)
+    del words
     balance = np.where(label > 0, 0.5 / label.mean(), 0.5 / (1 - label.mean())) / len(label)
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
@@ -130,7 +137,7 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
         if epoch < warm_up:
             logit = np.bincount(owner, sums, len(texts)) / text_grams
         else:
-            mean = _passages(sums, counts, owner)
+            mean = _passages(sums, follows) / size
             logit = np.zeros(len(texts))
             logit[owner[first]] = np.maximum.reduceat(mean, first)
         error = (1 / (1 + np.exp(-np.clip(logit + bias[1] - bias[0], -50, 50))) - label) * balance
@@ -140,8 +147,7 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
         else:
             best = np.flatnonzero(mean == logit[owner])
             best = best[np.append(True, owner[best][1:] != owner[best][:-1])]
-            size = counts[best] + np.where(follows[best], np.append(counts[1:], 0)[best], 0)
-            share[best] = error[owner[best]] / np.maximum(size, 1)
+            share[best] = error[owner[best]] / size[best]
             share[best[follows[best]] + 1] = share[best[follows[best]]]
         pull = np.bincount(bucket, np.bincount(word, share[place], len(number))[word_of_gram], BUCKETS)
         toward = vectors.T @ pull
@@ -180,8 +186,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     input column ``score`` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.scores(text.tolist()))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = [shared.value.scores(text.slice(at, SLICE_ROWS).to_pylist()) for at in range(0, len(text), SLICE_ROWS)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return docs.withColumn("score", score(text_of(text_col)))
