@@ -89,7 +89,16 @@ def test_id_spaces_headers(spark, tmp_path):
     assert m["nodes_concept.csv"].startswith(":ID(Concept),name:string")
 
 
+def test_labels_take_the_importer_delimiter(spark, tmp_path):
+    src, out = str(tmp_path / "extract"), str(tmp_path / "import")
+    write_extract(src)
+    jobs.bulk_import_from_extract(spark, src, out, label_delimiter="|")
+    _, body = read_dataset(os.path.join(out, "nodes_concept.csv"))
+    assert sorted(line.rpartition(",")[2] for line in body) == ["Concept|Exposure|Standard", "Concept|PlaceThing"]
+
+
 def test_importer_arguments_list_header_then_parts(tmp_path):
-    args = jobs.importer_arguments(str(tmp_path))
+    settings, args = jobs.importer_arguments(str(tmp_path))[:2], jobs.importer_arguments(str(tmp_path))[2:]
+    assert settings == ["--array-delimiter=|", "--multiline-fields=true"]
     assert len(args) == 7 and args[0].startswith("--nodes=") and args[-1].startswith("--relationships=")
     assert all("_header.csv," in a for a in args)

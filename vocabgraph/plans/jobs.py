@@ -117,9 +117,13 @@ def write_bulk_import(frames: dict[str, DataFrame], folder: str, id_spaces: bool
 
 
 def importer_arguments(folder: str) -> list[str]:
-    """Node and relationship arguments for a graph bulk importer: each dataset is its
-    header file followed by its part files."""
-    args = []
+    """Arguments for a graph bulk importer: how to read the files, then the node and
+    relationship datasets, each its header file followed by its part files.
+
+    The importer splits synonyms and labels at one delimiter, so write the files with
+    ``label_delimiter="|"`` for it. Names may hold line breaks, hence the multi-line setting.
+    """
+    args = ["--array-delimiter=|", "--multiline-fields=true"]
     for name in BULK_FILES:
         kind = "--nodes" if name.startswith("nodes_") else "--relationships"
         base = _join_path(folder, name)
@@ -127,9 +131,11 @@ def importer_arguments(folder: str) -> list[str]:
     return args
 
 
-def bulk_import_from_extract(spark: SparkSession, extract_folder: str, folder: str, id_spaces: bool = False) -> DataFrame:
+def bulk_import_from_extract(spark: SparkSession, extract_folder: str, folder: str, id_spaces: bool = False,
+                             label_delimiter: str = ";") -> DataFrame:
     """Turn the extract datasets into the seven import datasets; returns the manifest."""
-    return write_bulk_import(bulk_frames_from_extract(read_extract(spark, extract_folder)), folder, id_spaces)
+    frames = bulk_frames_from_extract(read_extract(spark, extract_folder), label_delimiter)
+    return write_bulk_import(frames, folder, id_spaces)
 
 
 # Stored graph ---------------------------------------------------------------------------
