@@ -43,14 +43,19 @@ def _named_starts(concept: DataFrame, name: str) -> DataFrame:
     return concept_ids(concept.where(F.col("concept_name") == F.lit(name)))
 
 
+def _names_of(concept: DataFrame, edges: DataFrame, end: str) -> DataFrame:
+    """One name for each concept at the ``end`` of the edges; no other concept is aggregated."""
+    reached = concept.select(F.col("concept_id").alias(end), "concept_name").join(edges.select(end), end, "left_semi")
+    return first_names(reached, end, "concept_name")
+
+
 def ancestors_of(concept: DataFrame, concept_ancestor: DataFrame, name: str) -> DataFrame:
     """(concept_id, ancestor_concept_id, ancestor_name, min_levels, max_levels): one row per
     HAS_ANCESTOR edge out of a concept named ``name`` whose ancestor exists. Self rows and
     repeats are kept."""
     starts = _named_starts(concept, name).withColumnRenamed("concept_id", "descendant_concept_id")
     edges = concept_ancestor.join(starts, "descendant_concept_id", "left_semi")
-    names = first_names(concept.select("concept_id", "concept_name"), "concept_id", "concept_name")
-    return edges.join(names.withColumnRenamed("concept_id", "ancestor_concept_id"), "ancestor_concept_id").select(
+    return edges.join(_names_of(concept, edges, "ancestor_concept_id"), "ancestor_concept_id").select(
         F.col("descendant_concept_id").alias("concept_id"), "ancestor_concept_id",
         F.col("concept_name").alias("ancestor_name"),
         F.col("min_levels_of_separation").alias("min_levels"),
@@ -63,8 +68,7 @@ def descendants_of(concept: DataFrame, concept_ancestor: DataFrame, name: str) -
     per HAS_ANCESTOR edge into a concept named ``name`` whose descendant exists."""
     starts = _named_starts(concept, name).withColumnRenamed("concept_id", "ancestor_concept_id")
     edges = concept_ancestor.join(starts, "ancestor_concept_id", "left_semi")
-    names = first_names(concept.select("concept_id", "concept_name"), "concept_id", "concept_name")
-    return edges.join(names.withColumnRenamed("concept_id", "descendant_concept_id"), "descendant_concept_id").select(
+    return edges.join(_names_of(concept, edges, "descendant_concept_id"), "descendant_concept_id").select(
         F.col("ancestor_concept_id").alias("concept_id"), "descendant_concept_id",
         F.col("concept_name").alias("descendant_name"),
         F.col("min_levels_of_separation").alias("min_levels"),
