@@ -9,6 +9,7 @@ as toxic as its worst passage, so a few words count the same in a short text and
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,19 +21,20 @@ from vocabgraph.llm.common import text_of
 
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
-#: Passages overlap by half: each is two neighbouring steps of so many words. Short ones keep a
-#: single insult from fading among other words.
-STEP_WORDS = 1
 #: Characters whose n-grams are held in memory at a time.
 CHUNK_CHARS = 1 << 18
 #: Texts turned into Python strings at a time.
 SLICE_ROWS = 500
+#: Distinct words of the training texts whose n-grams are found at a time.
+SLICE_WORDS = 1 << 14
+#: Words of the training texts, at least, that an epoch handles at a time.
+BLOCK_WORDS = 1 << 17
 
 _BLANK = re.compile("[\x00-\x20\xa0\u2000-\u200b\u3000]+")
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram buckets of the texts, the step each one lies in, and the text of each step."""
+    """The n-gram buckets of the texts, the word each one lies in, and the text of each word."""
     codes = np.frombuffer(" ".join(["", *(t.lower() for t in texts), ""]).encode("utf-32-le", "surrogatepass"), "<u4")
     blank = (codes <= 32) | (codes == 0xA0) | ((codes >= 0x2000) & (codes <= 0x200B)) | (codes == 0x3000)
     codes = np.where(blank, 32, codes).astype(np.uint32)
@@ -41,11 +43,7 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # lower() can change a text's length, so texts are found by the lengths after it.
     ends = np.cumsum([len(t.lower()) + 1 for t in texts])
     first_word = np.concatenate(([0], word[np.minimum(ends, len(word)) - 1]))
-    words = np.diff(first_word)
-    steps = -(-words // STEP_WORDS)
-    first_step = np.cumsum(steps) - steps
-    text_of_word = np.repeat(np.arange(len(texts)), words)
-    step = first_step[text_of_word] + (np.arange(len(text_of_word)) - first_word[text_of_word]) // STEP_WORDS
+    owner = np.repeat(np.arange(len(texts)), np.diff(first_word))
     buckets, places = [], []
     for n in NGRAMS:
         if len(codes) < n:
@@ -60,16 +58,17 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = np.flatnonzero(~inner)
         key = key[at]
         buckets.append(((key ^ (key >> 15)) & np.uint32(BUCKETS - 1)).astype(np.int32))
-        places.append(step[word[at] - 1].astype(np.int32))
+        places.append((word[at] - 1).astype(np.int32))
     none = np.zeros(0, np.int32)
-    return (np.concatenate(buckets or [none]), np.concatenate(places or [none]), np.repeat(np.arange(len(texts)), steps))
+    return np.concatenate(buckets or [none]), np.concatenate(places or [none]), owner
 
 
-def _passages(steps: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """The sum over the passage that starts at each step: the step and the next, if that one
-    ``follows`` in the same text."""
-    total = steps.astype(float)
-    total[:-1] += steps[1:] * follows[:-1]
+def _passages(words: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The sum over the passage that starts at each word: the word and the next, if that one
+    ``follows`` in the same text. Passages this short keep a single insult from fading among
+    other words."""
+    total = words.astype(float)
+    total[:-1] += words[1:] * follows[:-1]
     return total
 
 
@@ -100,6 +99,48 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -50, 50)))
 
 
+def _blocks(texts: list[str], number: dict[str, int]) -> list[tuple[slice, np.ndarray, np.ndarray]]:
+    """The texts in blocks: which texts, the number of each of their words, and the text in the
+    block that each word lies in. Words that ``number`` lacks are added to it."""
+    blocks, words, lengths = [], array("i"), []
+    for at, text in enumerate(texts, 1):
+        before = len(words)
+        words.extend(number.setdefault(w, len(number)) for w in _BLANK.split(text.lower()) if w)
+        lengths.append(len(words) - before)
+        if len(words) >= BLOCK_WORDS or at == len(texts):
+            owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+            blocks.append((slice(at - len(lengths), at), np.array(words, np.int32), owner))
+            words, lengths = array("i"), []
+    return blocks
+
+
+def _errors(sums: np.ndarray, grams: np.ndarray, owner: np.ndarray, label: np.ndarray, balance: np.ndarray,
+            bias: float, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The error of each text, and the share of it that falls to each n-gram of a word.
+
+    Words come with the sum over their n-grams, the number of these, and their text. A text
+    scores as the average of the ``whole``, or as its highest passage."""
+    if whole:
+        size = np.maximum(np.bincount(owner, grams, len(label)), 1)
+        logit = np.bincount(owner, sums, len(label)) / size
+    else:
+        follows = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
+        size = np.maximum(_passages(grams, follows), 1)
+        mean = _passages(sums, follows) / size
+        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
+        logit = np.zeros(len(label))
+        logit[owner[first]] = np.maximum.reduceat(mean, first)
+    error = (1 / (1 + np.exp(-np.clip(logit + bias, -50, 50))) - label) * balance
+    if whole:
+        return error, (error / size)[owner]
+    best = np.flatnonzero(mean == logit[owner])
+    best = best[np.append(True, owner[best][1:] != owner[best][:-1])[:len(best)]]
+    share = np.zeros(len(owner))
+    share[best] = error[owner[best]] / size[best]
+    share[best[follows[best]] + 1] = share[best[follows[best]]]
+    return error, share
+
+
 def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epochs: int = 60, warm_up: int = 12,
                    rate: float = 0.05, seed: int = 5) -> ToxicityModel:
     """Fit embeddings and softmax by Adam. The first epochs average whole texts; the others take
@@ -110,19 +151,11 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
         return ToxicityModel(np.zeros(BUCKETS), 8.0 if len(label) and label[0] else -8.0)
     # Scores add up over words, so each distinct word's n-grams are held once.
     number: dict[str, int] = {}
-    words = [np.array([number.setdefault(w, len(number)) for w in _BLANK.split(t.lower()) if w], np.int32) for t in texts]
-    bucket, word_of_gram, _ = _grams(list(number))
-    grams = np.bincount(word_of_gram, minlength=len(number))
-    lengths = np.array([len(w) for w in words])
-    steps = -(-lengths // STEP_WORDS)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), steps)
-    place = np.repeat(np.cumsum(steps) - steps, lengths) + np.concatenate([np.arange(n) for n in lengths]) // STEP_WORDS
-    word = np.concatenate(words)
-    counts = np.bincount(place, grams[word], len(owner))
-    text_grams = np.maximum(np.bincount(owner, counts, len(texts)), 1)
-    first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
-    follows = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
-    size = np.maximum(_passages(counts, follows), 1)
+    blocks = _blocks(texts, number)
+    words = list(number)
+    slices = [slice(at, min(at + SLICE_WORDS, len(words))) for at in range(0, len(words), SLICE_WORDS)]
+    parts = [(own, *_grams(words[own])[:2]) for own in slices]
+    grams = np.concatenate([np.zeros(0), *(np.bincount(word, minlength=own.stop - own.start) for own, _, word in parts)])
     del words
     balance = np.where(label > 0, 0.5 / label.mean(), 0.5 / (1 - label.mean())) / len(label)
     random = np.random.default_rng(seed)
@@ -132,27 +165,19 @@ def train_toxicity(texts: list[str], toxic: list[int], dimensions: int = 8, epoc
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, bias)]
     for epoch in range(epochs):
         side = softmax[:, 1] - softmax[:, 0]
-        of_word = np.bincount(word_of_gram, (vectors @ side)[bucket], len(number))
-        sums = np.bincount(place, of_word[word], len(owner))
-        if epoch < warm_up:
-            logit = np.bincount(owner, sums, len(texts)) / text_grams
-        else:
-            mean = _passages(sums, follows) / size
-            logit = np.zeros(len(texts))
-            logit[owner[first]] = np.maximum.reduceat(mean, first)
-        error = (1 / (1 + np.exp(-np.clip(logit + bias[1] - bias[0], -50, 50))) - label) * balance
-        share = np.zeros(len(owner))  # of the error, for each n-gram of a step
-        if epoch < warm_up:
-            share = (error / text_grams)[owner]
-        else:
-            best = np.flatnonzero(mean == logit[owner])
-            best = best[np.append(True, owner[best][1:] != owner[best][:-1])]
-            share[best] = error[owner[best]] / size[best]
-            share[best[follows[best]] + 1] = share[best[follows[best]]]
-        pull = np.bincount(bucket, np.bincount(word, share[place], len(number))[word_of_gram], BUCKETS)
+        of_bucket = vectors @ side
+        of_word = np.concatenate([np.zeros(0), *(
+            np.bincount(word, of_bucket[bucket], own.stop - own.start) for own, bucket, word in parts)])
+        shares, total = np.zeros(len(number)), 0.0  # of the error, for each n-gram of a word
+        for rows, word, owner in blocks:
+            error, share = _errors(of_word[word], grams[word], owner, label[rows], balance[rows], bias[1] - bias[0],
+                                   whole=epoch < warm_up)
+            shares += np.bincount(word, share, len(number))
+            total += error.sum()
+        pull = sum((np.bincount(bucket, shares[own][word], BUCKETS) for own, bucket, word in parts), np.zeros(BUCKETS))
         toward = vectors.T @ pull
         gradients = (np.outer(pull, side).astype(np.float32), np.stack([-toward, toward], 1),
-                     np.array([-error.sum(), error.sum()]))
+                     np.array([-total, total]))
         for value, gradient, (mean1, mean2) in zip((vectors, softmax, bias), gradients, moments, strict=True):
             mean1 += 0.1 * (gradient - mean1)
             mean2 += 0.01 * (gradient**2 - mean2)
