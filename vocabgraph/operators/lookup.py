@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vocabgraph.functions.names import reltype
 from vocabgraph.operators.extract import concept_ids, synonym_lists
-from vocabgraph.operators.graph import empty_strings, labeled_concepts
+from vocabgraph.operators.graph import Graph, empty_strings, labeled_concepts
 from vocabgraph.operators.validate import first_names
 
 LOOKUP_COLUMNS = ["concept_id", "name", "domain_id", "vocabulary_id", "concept_code", "labels"]
@@ -76,6 +76,32 @@ def descendants_of(concept: DataFrame, concept_ancestor: DataFrame, name: str) -
     )
 
 
+def stored_lookup(graph: Graph, terms: DataFrame) -> DataFrame:
+    """Look up a list of any length in a stored graph.
+
+    ``terms`` has ``kind`` ('name', 'code' or 'label') and ``term``; repeats count once. One
+    row per lookup and concept node whose name, code or one of whose labels equals the term
+    exactly: kind, term, concept_id, name, labels, ancestor_ids (the distinct concepts its
+    HAS_ANCESTOR edges reach, ascending) and descendant_count (the distinct concepts with
+    such an edge into it). A lookup without a match has one row with NULL in the rest.
+    """
+    nodes = graph.concept_nodes
+    fields = F.array(F.struct(F.lit("name").alias("kind"), F.col("name").alias("term")),
+                     F.struct(F.lit("code").alias("kind"), F.col("concept_code").alias("term")))
+    labels = F.transform("labels", lambda x: F.struct(F.lit("label").alias("kind"), x.alias("term")))
+    found = nodes.select("concept_id", F.inline(F.concat(fields, labels)))
+    matches = terms.select("kind", "term").distinct().join(found, ["kind", "term"], "left")
+    edges = graph.ancestor_edges.select("src", "dst").distinct()
+    ancestors = edges.groupBy(F.col("src").alias("concept_id")).agg(F.sort_array(F.collect_list("dst")).alias("above"))
+    descendants = edges.groupBy(F.col("dst").alias("concept_id")).agg(F.count(F.lit(1)).alias("below"))
+    described = nodes.select("concept_id", "name", F.sort_array("labels").alias("labels")).join(
+        ancestors, "concept_id", "left").join(descendants, "concept_id", "left").select(
+        "concept_id", "name", "labels", F.coalesce("above", F.array().cast("array<bigint>")).alias("ancestor_ids"),
+        F.coalesce("below", F.lit(0).cast("bigint")).alias("descendant_count"))
+    return matches.join(described, "concept_id", "left").select(
+        "kind", "term", "concept_id", "name", "labels", "ancestor_ids", "descendant_count")
+
+
 def _is_standard() -> Column:
     return F.coalesce(F.col("standard_concept") == F.lit("S"), F.lit(False))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vocabgraph.functions.names import reltype
 from vocabgraph.operators.graph import empty_strings
+from vocabgraph.session import new_work_dir
 
 SAMPLE_NEIGHBORS = 3
 SAMPLE_HIERARCHY = 5
@@ -121,15 +122,15 @@ def outgoing_edges(in_domain: DataFrame, from_vocabulary: DataFrame, semantic: D
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet to the shared work folder and read it from there.
 
     The summaries read their edge list twice, once for counts and once for the samples,
     and the two branches prune different columns, so Spark would run the edge joins twice.
-    Checkpointing cuts the lineage after the joins.
+    From Parquet, the counts read only their key columns.
     """
-    from vocabgraph.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "edges")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _first_k(rows: DataFrame, group: list[str], order: list[Column], value: str, k: int, out: str) -> DataFrame:
@@ -144,7 +145,7 @@ def neighbor_summary(edges: DataFrame, k: int = SAMPLE_NEIGHBORS, shared: bool =
     """(concept_id, rel_type, count, sample_neighbors) per concept and outgoing edge type:
     the edge count and the target names of the first ``k`` edges in ascending (name, id)
     order; parallel edges and repeated targets count again. ``edges`` is
-    ``outgoing_edges(...)``; ``shared`` checkpoints it first (see ``materialize``), which
+    ``outgoing_edges(...)``; ``shared`` stores it first (see ``materialize``), which
     pays off when it comes from large joins."""
     if shared:
         edges = materialize(edges)
@@ -162,7 +163,7 @@ def hierarchy_summary(ancestor: DataFrame, concept_names: DataFrame, concepts: D
     ``incoming`` follows HAS_ANCESTOR edges into the concept, so the names are its
     descendants; this is what the validation report has always shown under "ancestors".
     ``outgoing`` follows edges out of it and gives its true ancestors. Count 0 and [] when
-    there are none. ``shared`` checkpoints the joined edges first (see ``materialize``).
+    there are none. ``shared`` stores the joined edges first (see ``materialize``).
     """
     if direction == "incoming":
         key, other = "dst", "src"

@@ -259,6 +259,30 @@ def stored_profiles(g: Graph, concept_ids: list[int] | None = None) -> DataFrame
     return validate.concept_profiles(concepts, synonym_counts, validate.neighbor_summary(edges), hierarchy)
 
 
+def profiles_for_ids(g: Graph, ids: DataFrame) -> DataFrame:
+    """The profile of every distinct id in column ``concept_id`` of ``ids``, however many.
+
+    An id that no concept node has keeps its row, with the other columns NULL; null ids are
+    left out. The ids only choose the profiled concepts: neighbors count and are named
+    whether listed or not. Edges are cut to the listed concepts after all kinds are combined,
+    then stored, so the groupings that follow do not rely on how the kinds were distributed.
+    """
+    listed = ids.select(F.col("concept_id").cast("bigint")).where("concept_id is not null").distinct()
+    names = validate.first_names(g.concept_nodes.select("concept_id", "name"), "concept_id", "name")
+    edges = validate.outgoing_edges(
+        g.in_domain_edges, g.from_vocabulary_edges, g.semantic_edges, g.ancestor_edges, names,
+        validate.first_names(g.domain_nodes.select("domain_id", "name"), "domain_id", "name"),
+        validate.first_names(g.vocabulary_nodes.select("vocabulary_id", "name"), "vocabulary_id", "name"),
+    ).join(listed.withColumnRenamed("concept_id", "src"), "src", "left_semi")
+    incoming = g.ancestor_edges.join(listed.withColumnRenamed("concept_id", "dst"), "dst", "left_semi")
+    concepts = g.concept_nodes.join(listed, "concept_id", "left_semi")
+    profiles = validate.concept_profiles(
+        concepts, concepts.select("concept_id", F.size("synonyms").alias("synonym_count")),
+        validate.neighbor_summary(edges, shared=True),
+        validate.hierarchy_summary(incoming, names, concepts, "incoming", shared=True))
+    return listed.join(profiles, "concept_id", "left")
+
+
 def graph_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row: node_counts (label combination -> nodes) and relationship_counts (edge type
     -> edges) of the published graph; empty maps for an empty graph."""
