@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tests.conftest import data_root
+from vocabgraph.operators import validate
 from vocabgraph.plans import queries
 
 
@@ -57,3 +58,13 @@ TABLE_QUERIES = sorted(n for n, f in vars(queries).items()
 def test_no_pairwise_joins(spark, folder, name):
     text = plan(getattr(queries, name)(spark, folder))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["neighbor_summary", "hierarchy_summary", "hierarchy_summary_outgoing", "concept_profiles"])
+def test_edge_joins_before_the_stored_edges(spark, folder, name, monkeypatch):
+    """The summaries store their joined edges, which hides those joins from the final plan."""
+    monkeypatch.setattr(validate, "materialize", lambda df: df)
+    text = plan(getattr(queries, name)(spark, folder))
+    assert "concept_ancestor.parquet" in text and "Join" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "PythonUDF" not in text and "EvalPython" not in text and "ArrowEval" not in text
