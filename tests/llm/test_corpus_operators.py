@@ -101,10 +101,18 @@ def test_simhash_groups_equal_brute_force(docs, none):
     assert near_duplicate_groups(none).count() == 0
 
 
-def test_near_duplicates_leave_one_whole_row_per_group(docs):
-    left = drop_near_duplicates(docs.where("doc_id <> 60"))
+def test_near_duplicates_leave_one_whole_row_per_group(spark, docs):
+    left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert {56, 57} & {r.doc_id for r in left.collect()} == set()
+    groups = defaultdict(list)
+    for r in near_duplicate_groups(docs.where("doc_id is not null")).collect():
+        groups[r.component_id].append(r.doc_id)
+    kept = Counter(r.doc_id for r in left.collect())
+    assert kept == Counter([*groups, None])  # 60 is there twice, and the row without an id has a text of its own
+    unnamed = spark.createDataFrame([(None, sentence(i % 3, 30)) for i in range(9)] + [(7, sentence(2, 30)), (7, sentence(5, 30))],
+                                    "doc_id long, text string")
+    assert Counter(map(tuple, drop_near_duplicates(unnamed).collect())) == Counter(
+        [(None, sentence(0, 30)), (None, sentence(1, 30)), (7, sentence(2, 30)), (7, sentence(5, 30))])
 
 
 def test_links_join_all_within_the_radius(spark, monkeypatch):

@@ -185,6 +185,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = stored(docs.select(F.col(id_col).cast("long").alias("id"), fingerprint(text_col, shingle).alias("fp")),
                     "fingerprints")
+    return _name_groups(prints, radius).select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+
+
+def _name_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """The rows (``id``, ``fp``) with ``component_id``, the smallest id of their group."""
     distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("least"), F.count("*").alias("n")), "distinct-prints")
     groups = connected_components(fingerprint_links(distinct, radius))
     linked = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
@@ -194,12 +199,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select("fp", F.coalesce("first", "least").alias("component_id")), "print-groups")
     found = F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("id"))
     return prints.join(named.withColumn("grouped", F.lit(True)), "fp", "left").select(
-        F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), found.alias("component_id"))
+        "id", "fp", found.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows whose id names their group, with all their columns: one document per group."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, radius)
-    chosen = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(chosen, id_col, "left_semi")
+    """One row of each group, with all its columns: the one with the smallest id.
+
+    Ids may be null or repeated. A row with a null id stays if no row of its group has an id, and
+    of several rows with the smallest id one stays.
+    """
+    # Ids cannot tell all rows apart, so each gets a number, stored so that it stays the same.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    key = F.struct(F.col(f"doc.{id_col}").isNull().alias("unnamed"), F.col(f"doc.{id_col}").alias("id"), "row")
+    prints = stored(rows.select(key.alias("id"), fingerprint(f"doc.{text_col}", shingle).alias("fp")), "fingerprints")
+    copies = _name_groups(prints, radius).where("id.row <> component_id.row").select("id.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
