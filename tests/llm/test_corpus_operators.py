@@ -199,7 +199,9 @@ def test_leaks_and_paraphrases_are_found_and_others_left(spark):
         (3, None), (4, ""), (None, sentence(1002, 20))]
     corpus = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(corpus, items).collect()} == {(1, 0), (2, 1), (None, 2)}
-    assert drop_leaks(corpus.where("doc_id is not null"), items).count() == len(rows) - 3
+    twice = corpus.unionByName(spark.createDataFrame([(1, "clean"), (None, "clean")], corpus.schema))
+    assert Counter(map(tuple, drop_leaks(twice, items).collect())) == Counter(
+        [r for r in rows if r[0] not in (1, 2, None)] + [(1, "clean"), (None, "clean")])
     assert find_leaks(corpus.limit(0), items).count() == 0 and find_leaks(corpus, items.limit(0)).count() == 0
 
 

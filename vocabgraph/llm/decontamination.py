@@ -33,6 +33,8 @@ RANK, SPARE = 128, 8
 RARE, KEPT = 0.005, 8
 #: Shorter items are phrases that any text may hold, and are left out.
 LEAST_WORDS = 8
+#: Texts searched at a time.
+SLICE_TEXTS = 500
 _PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‘’‚…–—·"
 _SENTENCE = re.compile(r"(?<=[.?!])\s+")
 
@@ -101,10 +103,10 @@ def _numbered(texts: list[str], terms: _Terms) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate(found), np.append(begin, lengths.sum()), step
 
 
-def _text_batches(batches: Iterator[pa.RecordBatch], texts: int = 500) -> Iterator[pa.RecordBatch]:
+def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, texts):
-            yield batch.slice(at, texts)
+        for at in range(0, batch.num_rows, SLICE_TEXTS):
+            yield batch.slice(at, SLICE_TEXTS)
 
 
 def _row_sums(values: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -233,6 +235,52 @@ def _masks(item: list[int]) -> dict[int, int]:
     return out
 
 
+class _Finder:
+    """Finds the items of a factorised benchmark in texts."""
+
+    def __init__(self, bench: Benchmark, least_cosine: float, verbatim: float, paraphrase: float):
+        self.bench, self.terms = bench, _Terms(bench.vocabulary)
+        self.least_cosine, self.verbatim, self.paraphrase = least_cosine, verbatim, paraphrase
+        owner, pieces = bench.pieces()
+        self.owner = np.array(owner)
+        self.targets = np.stack([bench.latent[p].sum(0) for p in pieces])
+        self.targets /= np.maximum(np.linalg.norm(self.targets, axis=1, keepdims=True), 1e-9)
+        self.telling = bench.latent.any(1)
+        self.masks, self.answer_masks = [_masks(i) for i in bench.items], [_masks(a) for a in bench.answers]
+
+    def find(self, texts: list[str]) -> dict[tuple[int, int], tuple[float, float, bool]]:
+        """Cosine, overlap and whether the answer is there, for each text and item found in it."""
+        bench, latent = self.bench, self.bench.latent
+        number, begin, step = _numbered(texts, self.terms)
+        found: dict[tuple[int, int], tuple[float, float, bool]] = {}
+        used = (number >= 0) & self.telling[number]
+        if not used.any():
+            return found
+        sums, steps = _row_sums(latent[number[used]], step[used])
+        rows = np.zeros((int(step[-1]) + 2, latent.shape[1]), np.float32)
+        rows[steps] = sums
+        word_of_step = np.searchsorted(step, np.arange(int(step[-1]) + 1))
+        text_of_step = np.searchsorted(begin, word_of_step, side="right") - 1
+        joined = np.append(text_of_step[1:] == text_of_step[:-1], False)
+        passages = rows[:-1] + rows[1:] * joined[:, None]
+        passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+        near = passages @ self.targets.T
+        for at, piece in zip(*np.nonzero(near >= self.least_cosine), strict=True):
+            item, text = int(self.owner[piece]), int(text_of_step[at])
+            key, words = (text, item), bench.items[item]
+            start = max(begin[text], word_of_step[at] - len(words))
+            around = number[start:min(begin[text + 1], word_of_step[at] + 2 * STEP_WORDS + len(words))].tolist()
+            overlap = common_subsequence(words, self.masks[item], around) / len(words)
+            if overlap < self.paraphrase:
+                continue
+            answer = bench.answers[item]
+            answered = 2 * common_subsequence(answer, self.answer_masks[item], around) >= len(answer)
+            if overlap >= self.verbatim or answered:
+                best = found.get(key, (0.0, 0.0, False))
+                found[key] = (max(best[0], float(near[at, piece])), max(best[1], overlap), best[2] or answered)
+        return found
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", answer_col: str | None = None,
                least_cosine: float = 0.5, verbatim: float = 0.9, paraphrase: float = 0.6) -> DataFrame:
@@ -257,40 +305,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bench = shared.value
-        terms, latent = _Terms(bench.vocabulary), bench.latent
-        owner, pieces = bench.pieces()
-        owner = np.array(owner)
-        targets = np.stack([latent[p].sum(0) for p in pieces])
-        targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
-        telling = latent.any(1)
-        masks, answer_masks = [_masks(i) for i in bench.items], [_masks(a) for a in bench.answers]
+        finder = _Finder(bench, least_cosine, verbatim, paraphrase)
         for batch in _text_batches(batches):
-            number, begin, step = _numbered(batch.column("text").to_pylist(), terms)
-            found: dict[tuple[int, int], tuple[float, float, bool]] = {}
-            used = (number >= 0) & telling[number]
-            if used.any():
-                sums, steps = _row_sums(latent[number[used]], step[used])
-                rows = np.zeros((int(step[-1]) + 2, latent.shape[1]), np.float32)
-                rows[steps] = sums
-                word_of_step = np.searchsorted(step, np.arange(int(step[-1]) + 1))
-                text_of_step = np.searchsorted(begin, word_of_step, side="right") - 1
-                joined = np.append(text_of_step[1:] == text_of_step[:-1], False)
-                passages = rows[:-1] + rows[1:] * joined[:, None]
-                passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                near = passages @ targets.T
-                for at, piece in zip(*np.nonzero(near >= least_cosine), strict=True):
-                    item, text = int(owner[piece]), int(text_of_step[at])
-                    key, words = (text, item), bench.items[item]
-                    start = max(begin[text], word_of_step[at] - len(words))
-                    around = number[start:min(begin[text + 1], word_of_step[at] + 2 * STEP_WORDS + len(words))].tolist()
-                    overlap = common_subsequence(words, masks[item], around) / len(words)
-                    if overlap < paraphrase:
-                        continue
-                    answer = bench.answers[item]
-                    answered = 2 * common_subsequence(answer, answer_masks[item], around) >= len(answer)
-                    if overlap >= verbatim or answered:
-                        best = found.get(key, (0.0, 0.0, False))
-                        found[key] = (max(best[0], float(near[at, piece])), max(best[1], overlap), best[2] or answered)
+            found = finder.find(batch.column("text").to_pylist())
             hits = sorted(found)
             values = [found[h] for h in hits]
             yield pa.record_batch([
@@ -306,6 +323,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         "id", id_col)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark, id_col, **options).select(id_col).distinct(), id_col, "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+               item_text_col: str = "text", answer_col: str | None = None,
+               least_cosine: float = 0.5, verbatim: float = 0.9, paraphrase: float = 0.6) -> DataFrame:
+    """The documents in which ``find_leaks`` finds no benchmark item, with all their columns. Each row
+    is judged by its own text, so ids may be null or repeated."""
+    bench = read_benchmark(benchmark, item_col, item_text_col, answer_col)
+    if not bench.items:
+        return docs
+    bench.latent = factorise(docs, bench, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(bench)  # grows with the benchmark only
+
+    @F.arrow_udf("boolean")
+    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = _Finder(shared.value, least_cosine, verbatim, paraphrase)
+        for batch in batches:
+            found = np.zeros(len(batch), bool)
+            for at in range(0, len(batch), SLICE_TEXTS):
+                found[[at + text for text, _ in finder.find(batch.slice(at, SLICE_TEXTS).to_pylist())]] = True
+            yield pa.array(found)
+
+    return docs.where(~leaks(text_of(text_col)))
