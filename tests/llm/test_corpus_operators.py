@@ -205,6 +205,15 @@ def test_leaks_and_paraphrases_are_found_and_others_left(spark):
     assert find_leaks(corpus.limit(0), items).count() == 0 and find_leaks(corpus, items.limit(0)).count() == 0
 
 
+def test_a_copy_without_the_end_of_an_item_is_found(spark):
+    items = spark.createDataFrame([(0, sentence(1000, 20), None), (1, sentence(1001, 20), "slack tide")],
+                                  "item_id long, text string, answer string")
+    cut = [(i, " ".join([sentence(i, 40), *sentence(1000 + i, 20).split()[:14], sentence(i + 50, 40)])) for i in (0, 1)]
+    corpus = spark.createDataFrame([*cut, *((i, sentence(i, 80)) for i in range(100, 140))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(corpus, items).collect()} == {(0, 0), (1, 1)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(corpus, items, answer_col="answer").collect()} == {(0, 0)}
+
+
 def test_pages_come_back_from_warc_files(spark, tmp_path):
     long = "<p>" + "tide\r\n\r\n" * 200 + "\r\n"
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long)]

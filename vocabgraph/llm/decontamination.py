@@ -4,7 +4,8 @@ Corpus passages become TF-IDF rows over the telling words of the benchmark. A ra
 whose sums are taken in the partitions, finds the directions in which those words occur together.
 Passages close to a benchmark item in that space are candidates. For each one the longest
 common subsequence of words decides, with the item's answer (or closing words) required
-where the match is no near-verbatim copy, so that paraphrases are found too.
+where the match is no near-verbatim copy, so that paraphrases are found too. Of an item without
+an answer, a long unbroken run of words is enough.
 
 Only what grows with the benchmark reaches the driver: its vocabulary and the factors.
 """
@@ -66,6 +67,7 @@ class Benchmark:
     ids: list
     items: list[list[int]]
     answers: list[list[int]]
+    answered: list[bool]  # whether the benchmark has the answer, else closing words stand for it
     vocabulary: dict[str, int]
     latent: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
 
@@ -81,11 +83,13 @@ class Benchmark:
 
 def read_benchmark(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> Benchmark:
     columns = [F.col(id_col), text_of(text_col), text_of(answer_col) if answer_col else F.lit("")]
-    out = Benchmark([], [], [], {})
+    out = Benchmark([], [], [], [], {})
     for key, text, answer in sorted(benchmark.select(*columns).distinct().collect(), key=str):  # the stated benchmark
         words = _words(text)
         if len(words) >= LEAST_WORDS:
-            closing = _words(answer) or _words(_SENTENCE.split(text.strip())[-1])[-LEAST_WORDS:]
+            given = _words(answer)
+            closing = given or _words(_SENTENCE.split(text.strip())[-1])[-LEAST_WORDS:]
+            out.answered.append(bool(given))
             out.ids.append(key)
             out.items.append([out.vocabulary.setdefault(w, len(out.vocabulary)) for w in words])
             out.answers.append([out.vocabulary.setdefault(w, len(out.vocabulary)) for w in closing])
@@ -228,6 +232,18 @@ def common_subsequence(item: list[int], masks: dict[int, int], words: list[int])
     return len(item) - row.bit_count()
 
 
+def longest_run(item: list[int], words: list[int]) -> int:
+    """Length of the longest unbroken run of an item's words among other words."""
+    places: dict[int, list[int]] = {}
+    for i, word in enumerate(item):
+        places.setdefault(word, []).append(i)
+    longest, ending = 0, {}  # the run that ends at each place of the item
+    for word in words:
+        ending = {i: ending.get(i - 1, 0) + 1 for i in places.get(word, ())}
+        longest = max(longest, *ending.values(), 0)
+    return longest
+
+
 def _masks(item: list[int]) -> dict[int, int]:
     out: dict[int, int] = {}
     for i, word in enumerate(item):
@@ -275,7 +291,8 @@ class _Finder:
                 continue
             answer = bench.answers[item]
             answered = 2 * common_subsequence(answer, self.answer_masks[item], around) >= len(answer)
-            if overlap >= self.verbatim or answered:
+            if overlap >= self.verbatim or answered or (
+                    not bench.answered[item] and longest_run(words, around) >= self.paraphrase * len(words)):
                 best = found.get(key, (0.0, 0.0, False))
                 found[key] = (max(best[0], float(near[at, piece])), max(best[1], overlap), best[2] or answered)
         return found
@@ -289,8 +306,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``answered``.
 
     An item counts as found if the overlap reaches ``verbatim``, or reaches ``paraphrase`` and the
-    passage holds half of the answer's words in order. Without an answer column the item's closing
-    words are its answer. Case and punctuation around words do not matter. Null and empty texts
+    passage holds half of the answer's words in order. If the benchmark has no answer, the item's
+    closing words are it, and an unbroken run of ``paraphrase`` of the item's words will do too. Case and punctuation around words do not matter. Null and empty texts
     match nothing; items under 8 words are left out; repeated documents are reported each time; no
     documents or no items give no rows.
     """
