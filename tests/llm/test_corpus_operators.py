@@ -18,7 +18,7 @@ from vocabgraph.llm.chat_format import rotate_perspectives
 from vocabgraph.llm.components import connected_components
 from vocabgraph.llm.content_sort import exact_duplicates
 from vocabgraph.llm.crc32c import crc32c
-from vocabgraph.llm.decontamination import drop_leaks, find_leaks
+from vocabgraph.llm.decontamination import _telling_words, drop_leaks, find_leaks, read_benchmark
 from vocabgraph.llm.histogram_shards import shard_by_bytes
 from vocabgraph.llm.mixing import mix_sources, mixed_documents
 from vocabgraph.llm.pretokens import PieceEncoder, tokenizer_json
@@ -214,6 +214,14 @@ def test_a_copy_without_the_end_of_an_item_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(corpus, items, answer_col="answer").collect()} == {(0, 0)}
 
 
+def test_words_before_punctuation_count_as_common(spark):
+    item = "amber basin cedar delta ember fjord grove haven inlet jetty"
+    bench = read_benchmark(spark.createDataFrame([(0, item)], "item_id long, text string"), "item_id", "text", None)
+    texts = spark.createDataFrame([(f"Amber, ({i}) basin.",) for i in range(50)], "text string")
+    idf = _telling_words(texts, bench)
+    assert [w for w, i in bench.vocabulary.items() if idf[i] == 0] == ["amber", "basin"]
+
+
 def test_pages_come_back_from_warc_files(spark, tmp_path):
     long = "<p>" + "tide\r\n\r\n" * 200 + "\r\n"
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long)]

@@ -125,21 +125,20 @@ def _telling_words(texts: DataFrame, bench: Benchmark) -> np.ndarray:
     vocabulary = bench.vocabulary
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
+        terms, total = _Terms(vocabulary), Counter()
         for batch in batches:
-            total[""] += batch.num_rows
+            total[len(vocabulary)] += batch.num_rows
             for text in batch.column(0).to_pylist():
-                total.update(vocabulary.keys() & text.lower().split())
-        yield pa.record_batch([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())],
+                total.update(set(map(terms.__getitem__, set(text.lower().split()))))
+        yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())],
                               names=["word", "n"])
 
-    counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n")).collect()
-    frequency, documents = np.zeros(len(vocabulary)), 1
-    for word, n in counted:  # a row per word of the benchmark
-        if word:
-            frequency[vocabulary[word]] = n
-        else:
-            documents = max(1, n)
+    counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
+    frequency = np.zeros(len(vocabulary) + 1)
+    for word, n in counted:  # a row per word of the benchmark, and one for the number of documents
+        if word >= 0:
+            frequency[word] = n
+    frequency, documents = frequency[:-1], max(1, frequency[-1])
     telling = frequency <= RARE * documents
     for item in bench.items:
         words = np.unique(item)
