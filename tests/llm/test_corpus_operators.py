@@ -222,6 +222,14 @@ def test_words_before_punctuation_count_as_common(spark):
     assert [w for w, i in bench.vocabulary.items() if idf[i] == 0] == ["amber", "basin"]
 
 
+def test_copies_are_found_without_a_close_direction(spark):
+    items = spark.createDataFrame([(i, sentence(1000 + i, 20)) for i in range(300)], "item_id long, text string")
+    corpus = spark.createDataFrame(
+        [(i, " ".join([sentence(i, 60), sentence(1000 + i, 20), sentence(i + 500, 60)])) for i in range(300)], "doc_id long, text string")
+    found = find_leaks(corpus, items, least_cosine=1.1).collect()  # so that no passage is close enough
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(i, i, 1.0) for i in range(300)]
+
+
 def test_pages_come_back_from_warc_files(spark, tmp_path):
     long = "<p>" + "tide\r\n\r\n" * 200 + "\r\n"
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long)]

@@ -2,7 +2,8 @@
 
 Corpus passages become TF-IDF rows over the telling words of the benchmark. A randomised SVD,
 whose sums are taken in the partitions, finds the directions in which those words occur together.
-Passages close to a benchmark item in that space are candidates. For each one the longest
+Passages close to a benchmark item in that space are candidates, and so are those that hold a run
+of its words, which finds copies however many items share the space. For each one the longest
 common subsequence of words decides, with the item's answer (or closing words) required
 where the match is no near-verbatim copy, so that paraphrases are found too. Of an item without
 an answer, a long unbroken run of words is enough.
@@ -71,6 +72,12 @@ class Benchmark:
     vocabulary: dict[str, int]
     latent: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
 
+    def runs(self) -> list[tuple[int, list[int]]]:
+        """Each item cut into two or more runs of a few words, with the item of each. Any copied
+        stretch twice as long as a run holds a whole one."""
+        return [(i, run.tolist()) for i, words in enumerate(self.items)
+                for run in np.array_split(words, max(2, -(-len(words) // LEAST_WORDS)))]
+
     def pieces(self) -> tuple[list[int], list[list[int]]]:
         """Items cut into equal pieces no longer than a passage, with the item of each."""
         owner, parts = [], []
@@ -250,8 +257,47 @@ def _masks(item: list[int]) -> dict[int, int]:
     return out
 
 
+class _Runs:
+    """Runs of words in a prefix tree, followed from all places of a text at once."""
+
+    def __init__(self, runs: list[tuple[int, list[int]]], words: int):
+        tree: dict[int, int] = {}
+        ends: dict[int, set[int]] = {}
+        self.width = words + 1
+        for item, run in runs:
+            node = 0
+            for word in run:
+                node = tree.setdefault(node * self.width + word, len(tree) + 1)
+            ends.setdefault(node, set()).add(item)
+        self.keys = np.array(sorted(tree), np.int64)
+        self.nodes = np.array([tree[k] for k in self.keys.tolist()], np.int64)
+        self.items = ends
+        self.is_end = np.zeros(len(tree) + 1, bool)
+        self.is_end[list(ends)] = True
+        self.first = np.zeros(self.width, np.int64)  # the last place is for words outside the benchmark
+        heads = self.keys < self.width
+        self.first[self.keys[heads]] = self.nodes[heads]
+
+    def places(self, number: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where a run begins that stands in a text word for word, and the items that have it."""
+        node = self.first[number]
+        at = np.flatnonzero(node)
+        node, stop, length = node[at], begin[np.searchsorted(begin, at, side="right")], 1
+        while len(at):
+            for i in np.flatnonzero(self.is_end[node]).tolist():
+                for item in self.items[int(node[i])]:
+                    yield int(at[i]), item
+            inside = at + length < stop
+            at, node, stop = at[inside], node[inside], stop[inside]
+            key = node * self.width + number[at + length]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            met = self.keys[place] == key
+            at, node, stop, length = at[met], self.nodes[place[met]], stop[met], length + 1
+
+
 class _Finder:
-    """Finds the items of a factorised benchmark in texts."""
+    """Finds the items of a factorised benchmark in texts. Passages are looked at that are close to
+    an item, or that hold a run of its words."""
 
     def __init__(self, bench: Benchmark, least_cosine: float, verbatim: float, paraphrase: float):
         self.bench, self.terms = bench, _Terms(bench.vocabulary)
@@ -261,6 +307,8 @@ class _Finder:
         self.targets = np.stack([bench.latent[p].sum(0) for p in pieces])
         self.targets /= np.maximum(np.linalg.norm(self.targets, axis=1, keepdims=True), 1e-9)
         self.telling = bench.latent.any(1)
+        self.runs = _Runs(bench.runs(), len(bench.vocabulary))
+        self.first_piece = np.searchsorted(self.owner, np.arange(len(bench.items) + 1))
         self.masks, self.answer_masks = [_masks(i) for i in bench.items], [_masks(a) for a in bench.answers]
 
     def find(self, texts: list[str]) -> dict[tuple[int, int], tuple[float, float, bool]]:
@@ -268,32 +316,40 @@ class _Finder:
         bench, latent = self.bench, self.bench.latent
         number, begin, step = _numbered(texts, self.terms)
         found: dict[tuple[int, int], tuple[float, float, bool]] = {}
-        used = (number >= 0) & self.telling[number]
-        if not used.any():
+        if not len(number):
             return found
-        sums, steps = _row_sums(latent[number[used]], step[used])
+        used = (number >= 0) & self.telling[number]
         rows = np.zeros((int(step[-1]) + 2, latent.shape[1]), np.float32)
-        rows[steps] = sums
+        if used.any():
+            sums, steps = _row_sums(latent[number[used]], step[used])
+            rows[steps] = sums
         word_of_step = np.searchsorted(step, np.arange(int(step[-1]) + 1))
         text_of_step = np.searchsorted(begin, word_of_step, side="right") - 1
         joined = np.append(text_of_step[1:] == text_of_step[:-1], False)
         passages = rows[:-1] + rows[1:] * joined[:, None]
         passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
         near = passages @ self.targets.T
-        for at, piece in zip(*np.nonzero(near >= self.least_cosine), strict=True):
-            item, text = int(self.owner[piece]), int(text_of_step[at])
+
+        def judge(text: int, item: int, place: int, cosine: float) -> None:
             key, words = (text, item), bench.items[item]
-            start = max(begin[text], word_of_step[at] - len(words))
-            around = number[start:min(begin[text + 1], word_of_step[at] + 2 * STEP_WORDS + len(words))].tolist()
+            start = max(begin[text], place - len(words))
+            around = number[start:min(begin[text + 1], place + 2 * STEP_WORDS + len(words))].tolist()
             overlap = common_subsequence(words, self.masks[item], around) / len(words)
             if overlap < self.paraphrase:
-                continue
+                return
             answer = bench.answers[item]
             answered = 2 * common_subsequence(answer, self.answer_masks[item], around) >= len(answer)
             if overlap >= self.verbatim or answered or (
                     not bench.answered[item] and longest_run(words, around) >= self.paraphrase * len(words)):
                 best = found.get(key, (0.0, 0.0, False))
-                found[key] = (max(best[0], float(near[at, piece])), max(best[1], overlap), best[2] or answered)
+                found[key] = (max(best[0], cosine), max(best[1], overlap), best[2] or answered)
+
+        for at, piece in zip(*np.nonzero(near >= self.least_cosine), strict=True):
+            judge(int(text_of_step[at]), int(self.owner[piece]), word_of_step[at], float(near[at, piece]))
+        for place, item in self.runs.places(number, begin):
+            text = int(text_of_step[step[place]])
+            if found.get((text, item), (0, 0))[1] < 1:
+                judge(text, item, place, float(near[step[place], self.first_piece[item]:self.first_piece[item + 1]].max()))
         return found
 
 
