@@ -230,6 +230,18 @@ def test_copies_are_found_without_a_close_direction(spark):
     assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(i, i, 1.0) for i in range(300)]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese = "潮水退去以后，孩子们在沙滩上寻找贝壳和小螃蟹。"
+    items = spark.createDataFrame([(0, "Low tide at noon?"), (1, chinese), (2, "fjord"), (3, "?!")], "item_id long, text string")
+    corpus = spark.createDataFrame(
+        [(0, sentence(1, 30) + " low tide, at noon " + sentence(2, 30)), (1, "昨天天气很好。" + chinese + "后来下雨了。"),
+         (2, "low tide at"), (3, "noon low tide at"), (4, "A fjord."), (5, "fjords"), (6, "at noon low tide"), (7, "今天没有风，海面很平静，船都停在港口里。")],
+        "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(corpus, items).collect()} == {(0, 0), (1, 1), (4, 2)}
+    short = items.where("item_id <> 1")
+    assert {(r.doc_id, r.item_id, r.cosine) for r in find_leaks(corpus, short).collect()} == {(0, 0, 1.0), (4, 2, 1.0)}
+
+
 def test_pages_come_back_from_warc_files(spark, tmp_path):
     long = "<p>" + "tide\r\n\r\n" * 200 + "\r\n"
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long)]

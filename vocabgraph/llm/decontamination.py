@@ -33,16 +33,25 @@ RANK, SPARE = 128, 8
 #: A word tells passages apart if at most this share of documents has it. Each item keeps its
 #: rarest words in any case, so none is lost when all its words are common.
 RARE, KEPT = 0.005, 8
-#: Shorter items are phrases that any text may hold, and are left out.
+#: Shorter items are phrases that must stand in a text word for word.
 LEAST_WORDS = 8
 #: Texts searched at a time.
 SLICE_TEXTS = 500
-_PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‘’‚…–—·"
+_PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‘’‚…–—·、。〈〉《》「」『』【】〜・！（），．：；？～｡､"
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _SENTENCE = re.compile(r"(?<=[.?!])\s+")
 
 
+def _forms(text: str) -> list[str]:
+    """The written forms between blanks, in lower case. In scripts without spaces each character
+    is one."""
+    text = text.lower()
+    return (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).split()
+
+
 def _words(text: str) -> list[str]:
-    return [w for w in (t.strip(_PUNCTUATION) for t in text.lower().split()) if w]
+    return [w for w in (t.strip(_PUNCTUATION) for t in _forms(text)) if w]
 
 
 class _Terms(dict):
@@ -74,17 +83,19 @@ class Benchmark:
 
     def runs(self) -> list[tuple[int, list[int]]]:
         """Each item cut into two or more runs of a few words, with the item of each. Any copied
-        stretch twice as long as a run holds a whole one."""
+        stretch twice as long as a run holds a whole one. A short item is one run."""
         return [(i, run.tolist()) for i, words in enumerate(self.items)
-                for run in np.array_split(words, max(2, -(-len(words) // LEAST_WORDS)))]
+                for run in np.array_split(words, max(1 + (len(words) >= LEAST_WORDS), -(-len(words) // LEAST_WORDS)))]
 
     def pieces(self) -> tuple[list[int], list[list[int]]]:
-        """Items cut into equal pieces no longer than a passage, with the item of each."""
+        """Items cut into equal pieces no longer than a passage, with the item of each. Short items
+        have none."""
         owner, parts = [], []
         for i, words in enumerate(self.items):
-            for part in np.array_split(words, -(-len(words) // (2 * STEP_WORDS))):
-                owner.append(i)
-                parts.append(part.tolist())
+            if len(words) >= LEAST_WORDS:
+                for part in np.array_split(words, -(-len(words) // (2 * STEP_WORDS))):
+                    owner.append(i)
+                    parts.append(part.tolist())
         return owner, parts
 
 
@@ -93,7 +104,7 @@ def read_benchmark(benchmark: DataFrame, id_col: str, text_col: str, answer_col:
     out = Benchmark([], [], [], [], {})
     for key, text, answer in sorted(benchmark.select(*columns).distinct().collect(), key=str):  # the stated benchmark
         words = _words(text)
-        if len(words) >= LEAST_WORDS:
+        if words:
             given = _words(answer)
             closing = given or _words(_SENTENCE.split(text.strip())[-1])[-LEAST_WORDS:]
             out.answered.append(bool(given))
@@ -105,7 +116,7 @@ def read_benchmark(benchmark: DataFrame, id_col: str, text_col: str, answer_col:
 
 def _numbered(texts: list[str], terms: _Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers of all texts, where each text begins, and the step of each word."""
-    found = [np.fromiter(map(terms.__getitem__, t.lower().split()), np.int32) for t in texts]
+    found = [np.fromiter(map(terms.__getitem__, _forms(t)), np.int32) for t in texts]
     found = [x[x > -2] for x in found]
     lengths = np.array([len(x) for x in found])
     steps = -(-lengths // STEP_WORDS)
@@ -136,7 +147,7 @@ def _telling_words(texts: DataFrame, bench: Benchmark) -> np.ndarray:
         for batch in batches:
             total[len(vocabulary)] += batch.num_rows
             for text in batch.column(0).to_pylist():
-                total.update(set(map(terms.__getitem__, set(text.lower().split()))))
+                total.update(set(map(terms.__getitem__, set(_forms(text)))))
         yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())],
                               names=["word", "n"])
 
@@ -148,6 +159,8 @@ def _telling_words(texts: DataFrame, bench: Benchmark) -> np.ndarray:
     frequency, documents = frequency[:-1], max(1, frequency[-1])
     telling = frequency <= RARE * documents
     for item in bench.items:
+        if len(item) < LEAST_WORDS:
+            continue
         words = np.unique(item)
         telling[words[np.argsort(frequency[words], kind="stable")[:KEPT]]] = True
     return np.log((2 + documents) / (1 + frequency)) * telling
@@ -303,8 +316,8 @@ class _Finder:
         self.bench, self.terms = bench, _Terms(bench.vocabulary)
         self.least_cosine, self.verbatim, self.paraphrase = least_cosine, verbatim, paraphrase
         owner, pieces = bench.pieces()
-        self.owner = np.array(owner)
-        self.targets = np.stack([bench.latent[p].sum(0) for p in pieces])
+        self.owner = np.array(owner, int)
+        self.targets = np.array([bench.latent[p].sum(0) for p in pieces], np.float32).reshape(-1, bench.latent.shape[1])
         self.targets /= np.maximum(np.linalg.norm(self.targets, axis=1, keepdims=True), 1e-9)
         self.telling = bench.latent.any(1)
         self.runs = _Runs(bench.runs(), len(bench.vocabulary))
@@ -349,7 +362,8 @@ class _Finder:
         for place, item in self.runs.places(number, begin):
             text = int(text_of_step[step[place]])
             if found.get((text, item), (0, 0))[1] < 1:
-                judge(text, item, place, float(near[step[place], self.first_piece[item]:self.first_piece[item + 1]].max()))
+                pieces = near[step[place], self.first_piece[item]:self.first_piece[item + 1]]
+                judge(text, item, place, float(pieces.max()) if len(pieces) else 1.0)
         return found
 
 
@@ -363,7 +377,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     An item counts as found if the overlap reaches ``verbatim``, or reaches ``paraphrase`` and the
     passage holds half of the answer's words in order. If the benchmark has no answer, the item's
     closing words are it, and an unbroken run of ``paraphrase`` of the item's words will do too. Case and punctuation around words do not matter. Null and empty texts
-    match nothing; items under 8 words are left out; repeated documents are reported each time; no
+    match nothing. Items under 8 words must stand in a text word for word, with a cosine of 1, so a
+    common word as an item is found in many. In scripts without spaces each character counts as a
+    word. Items without words are left out; repeated documents are reported each time; no
     documents or no items give no rows.
     """
     bench = read_benchmark(benchmark, item_col, item_text_col, answer_col)
