@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vocabgraph.functions.names import reltype
 from vocabgraph.operators.extract import concept_ids, synonym_lists
 from vocabgraph.operators.graph import Graph, empty_strings, labeled_concepts
-from vocabgraph.operators.validate import first_names
+from vocabgraph.operators.validate import first_names, materialize
 
 LOOKUP_COLUMNS = ["concept_id", "name", "domain_id", "vocabulary_id", "concept_code", "labels"]
 
@@ -86,20 +86,37 @@ def stored_lookup(graph: Graph, terms: DataFrame) -> DataFrame:
     such an edge into it). A lookup without a match has one row with NULL in the rest.
     """
     nodes = graph.concept_nodes
-    fields = F.array(F.struct(F.lit("name").alias("kind"), F.col("name").alias("term")),
-                     F.struct(F.lit("code").alias("kind"), F.col("concept_code").alias("term")))
-    labels = F.transform("labels", lambda x: F.struct(F.lit("label").alias("kind"), x.alias("term")))
-    found = nodes.select("concept_id", F.inline(F.concat(fields, labels)))
-    matches = terms.select("kind", "term").distinct().join(found, ["kind", "term"], "left")
-    edges = graph.ancestor_edges.select("src", "dst").distinct()
-    ancestors = edges.groupBy(F.col("src").alias("concept_id")).agg(F.sort_array(F.collect_list("dst")).alias("above"))
-    descendants = edges.groupBy(F.col("dst").alias("concept_id")).agg(F.count(F.lit(1)).alias("below"))
-    described = nodes.select("concept_id", "name", F.sort_array("labels").alias("labels")).join(
-        ancestors, "concept_id", "left").join(descendants, "concept_id", "left").select(
-        "concept_id", "name", "labels", F.coalesce("above", F.array().cast("array<bigint>")).alias("ancestor_ids"),
+    wanted = terms.select("kind", "term").distinct()
+    by_value = [nodes.select(F.lit(kind).alias("kind"), F.col(column).alias("term"), "concept_id")
+                for kind, column in (("name", "name"), ("code", "concept_code"))]
+    # A graph has few labels, so those asked for that exist are few too, however long the list.
+    labels = nodes.select(F.explode("labels").alias("term"))
+    asked = F.broadcast(wanted.where("kind = 'label'").join(labels.distinct(), "term", "left_semi"))
+    by_label = nodes.select("concept_id", F.explode("labels").alias("term")).join(asked, "term").select("kind", "term", "concept_id")
+    matches = materialize(by_value[0].unionByName(by_value[1]).join(wanted, ["kind", "term"]).unionByName(by_label).distinct())
+    ids = matches.select("concept_id").distinct()
+    above = graph.ancestor_edges.select(F.col("src").alias("concept_id"), "dst").join(ids, "concept_id", "left_semi")
+    below = graph.ancestor_edges.select(F.col("dst").alias("concept_id"), "src").join(ids, "concept_id", "left_semi")
+    described = (
+        nodes.select("concept_id", "name", F.sort_array("labels").alias("labels")).join(ids, "concept_id", "left_semi")
+        .join(above.groupBy("concept_id").agg(F.array_sort(F.collect_set("dst")).alias("above")), "concept_id", "left")
+        .join(below.distinct().groupBy("concept_id").agg(F.count(F.lit(1)).alias("below")), "concept_id", "left"))
+    found = matches.join(described, "concept_id").select(
+        "kind", "term", "concept_id", "name", "labels", F.coalesce("above", F.array().cast("array<bigint>")).alias("ancestor_ids"),
         F.coalesce("below", F.lit(0).cast("bigint")).alias("descendant_count"))
-    return matches.join(described, "concept_id", "left").select(
-        "kind", "term", "concept_id", "name", "labels", "ancestor_ids", "descendant_count")
+    missing = wanted.join(matches.select("kind", "term").distinct(), ["kind", "term"], "left_anti")
+    return found.unionByName(missing, allowMissingColumns=True)
+
+
+def stored_ancestors(graph: Graph, names: DataFrame) -> DataFrame:
+    """(name, concept_id, ancestor_concept_id, ancestor_name, min_levels, max_levels): one row per
+    stored HAS_ANCESTOR edge out of each concept that carries one of the ``names`` (column
+    ``name``) exactly. The list may have any length; its repeats count once."""
+    nodes = graph.concept_nodes.select("concept_id", "name")
+    starts = nodes.join(names.select("name").distinct(), "name", "left_semi")
+    edges = graph.ancestor_edges.select(F.col("src").alias("concept_id"), F.col("dst").alias("ancestor_concept_id"), "min_levels", "max_levels")
+    return starts.join(edges, "concept_id").join(nodes.toDF("ancestor_concept_id", "ancestor_name"), "ancestor_concept_id").select(
+        "name", "concept_id", "ancestor_concept_id", "ancestor_name", "min_levels", "max_levels")
 
 
 def _is_standard() -> Column:

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocabgraph.functions.text import iso_date
-from vocabgraph.operators import bulk, extract, graph, validate
+from vocabgraph.operators import ancestry, bulk, extract, graph, validate
 from vocabgraph.operators.graph import Graph
 from vocabgraph.schemas import CONCEPT
 from vocabgraph.sources import csv_files, graph_store
 from vocabgraph.sources.concurrent import run_all
-from vocabgraph.sources.tables import VocabularyTables
+from vocabgraph.sources.tables import VocabularyTables, read_table
 
 # Extract file name -> columns, in file order.
 EXTRACT_COLUMNS = {
@@ -138,11 +138,29 @@ def bulk_import_from_extract(spark: SparkSession, extract_folder: str, folder: s
     return write_bulk_import(frames, folder, id_spaces)
 
 
+# Ancestry -------------------------------------------------------------------------------
+
+def write_ancestry(t: VocabularyTables, folder: str) -> DataFrame:
+    """Compute the ancestry of a release that comes without one and write it into ``folder`` under
+    the name and columns that ``read_table`` expects; returns the written table."""
+    ancestry.ancestry_from_links(t.concept, t.concept_relationship).write.mode("overwrite").parquet(
+        _join_path(folder, "concept_ancestor.parquet"))
+    return read_table(t.concept.sparkSession, folder, "concept_ancestor")
+
+
 # Stored graph ---------------------------------------------------------------------------
 
 def build_and_store(t: VocabularyTables, root: str, dialect: str = "bulk") -> str:
-    """Build the graph from the source tables, check node keys, write the seven tables as
-    a new version and publish it; returns the version.
+    """Build the graph from the source tables, store it as a new version and publish it; returns
+    the version. See ``build_version``."""
+    version = build_version(t, root, dialect)
+    graph_store.publish(t.concept.sparkSession, root, version)
+    return version
+
+
+def build_version(t: VocabularyTables, root: str, dialect: str = "bulk") -> str:
+    """Build the graph from the source tables, check node keys and write the seven tables as a
+    new version, which no reader opens until it is published; returns the version.
 
     The distinct concept rows are computed once and kept (memory, then disk) for both the
     key check, which runs before anything is written, and the concept nodes. The nodes are
@@ -162,10 +180,25 @@ def build_and_store(t: VocabularyTables, root: str, dialect: str = "bulk") -> st
                           t.concept_ancestor, dialect=dialect, nodes=nodes)
     run_all({name: (lambda df=df, name=name: graph_store.write_table(df, root, version, name))
              for name, df in g.tables().items() if name != "concept_nodes"})
-    graph_store.publish(spark, root, version)
     return version
 
 
+def update_stored_graph(t: VocabularyTables, root: str, dialect: str = "bulk") -> DataFrame:
+    """Bring the stored graph to another release and keep what changed.
+
+    The new version is built beside the published one, compared with it and only then published,
+    so readers see the old or the new graph as a whole and a key violation leaves the old one.
+    Returns (table_name, added, removed, unchanged); the added and removed rows themselves are
+    kept as tables (see ``graph_store.open_changes``). Without an earlier graph all rows are added.
+    """
+    spark = t.concept.sparkSession
+    before = graph_store.published_version(spark, root)
+    version = build_version(t, root, dialect)
+    summary = graph_store.write_changes(spark, root, before, version)
+    graph_store.publish(spark, root, version)
+    return summary
+
+
 def graph_from_extract(extract_files: dict[str, DataFrame], dialect: str = "bulk") -> Graph:
     """The graph as a loader reading the extract text builds it: ids cast to integers
     (bad text gives NULL), dates parsed strictly, synonyms split at every '|' ([] when

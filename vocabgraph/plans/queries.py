@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocabgraph.operators import bulk, extract, graph, lookup, names, quality, validate
+from vocabgraph.operators import bulk, codes, extract, graph, lookup, names, quality, suggest, validate
 from vocabgraph.plans import jobs
 from vocabgraph.session import new_work_dir
 from vocabgraph.sources import csv_files, graph_store
@@ -254,6 +254,21 @@ def synonym_split_loss(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.synonym_split_loss(t.concept, t.concept_synonym)
 
 
+def standard_mapping_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return suggest.standard_mapping_suggestions(t.concept, t.concept_synonym, t.concept_relationship)
+
+
+def concept_code_lists(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return codes.concept_code_lists(t.concept, t.concept_relationship, t.concept_ancestor)
+
+
+def vocabulary_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return codes.vocabulary_crosswalk(t.concept, t.concept_relationship)
+
+
 # Bulk-import projections ----------------------------------------------------------------
 
 def bulk_domain_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,6 +376,10 @@ def graph_build_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return graph_store.table_counts(spark, root, version)
 
 
+def ancestry_from_links(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.write_ancestry(read_tables(spark, folder), new_work_dir(spark, "ancestry"))
+
+
 def graph_load_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "load")
     jobs.extract_to_csv(read_tables(spark, folder), f"{work}/extract")

@@ -4,6 +4,7 @@ Layout under a graph root folder::
 
     versions/<version>/<table>/     the seven tables of one build
     published/<time>~<version>      an empty marker, created after all seven are written
+    changes/<version>/<table>/      for an update, the rows added to and removed from each table
 
 Markers start with the time of publishing, and readers open the version published last, so
 they see either the previous graph or the new one, never a mix. A build that stops midway
@@ -15,9 +16,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vocabgraph.operators.graph import Graph
 from vocabgraph.operators.validate import duplicate_keys
@@ -117,3 +120,34 @@ def table_counts(spark: SparkSession, root: str, version: str | None = None) ->
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two tables has, each as often as it has it more, with ``change``
+    ('added' or 'removed'). Rows compare on all columns of ``new``, NULL equal to NULL."""
+    columns = new.columns
+    both = old.select(*columns, F.lit(-1).alias("copies")).unionByName(new.select(*columns, F.lit(1).alias("copies")))
+    net = both.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    each = F.explode(F.array_repeat(F.when(F.col("copies") > 0, "added").otherwise("removed"), F.abs("copies").cast("int")))
+    return net.select(*columns, each.alias("change"))
+
+
+def write_changes(spark: SparkSession, root: str, before: str | None, version: str) -> DataFrame:
+    """Compare ``version`` with the version ``before`` it (None: an empty graph) and keep the rows
+    added to and removed from each table; returns (table_name, added, removed, unchanged)."""
+    new = open_graph(spark, root, version).tables()
+    old = open_graph(spark, root, before).tables() if before else {n: df.limit(0) for n, df in new.items()}
+    base = f"{root.rstrip('/')}/changes/{version}"
+    run_all({name: (lambda name=name: row_changes(old[name], new[name]).write.parquet(f"{base}/{name}")) for name in new})
+    changed = [df.agg(F.count_if(F.col("change") == "added").alias("added"), F.count_if(F.col("change") == "removed").alias("removed"))
+               .select(F.lit(name).alias("table_name"), "added", "removed") for name, df in open_changes(spark, root, version).items()]
+    return reduce(DataFrame.unionByName, changed).join(table_counts(spark, root, version), "table_name").select(
+        "table_name", "added", "removed", (F.col("row_count") - F.col("added")).alias("unchanged"))
+
+
+def open_changes(spark: SparkSession, root: str, version: str | None = None) -> dict[str, DataFrame]:
+    """The changed rows by table, with ``change``, that the update to ``version`` (default: the
+    published one) kept."""
+    version = version or published_version(spark, root)
+    return {name: spark.read.schema(StructType([*schema.fields, StructField("change", StringType())])).parquet(
+        f"{root.rstrip('/')}/changes/{version}/{name}") for name, schema in GRAPH_SCHEMAS.items()}
