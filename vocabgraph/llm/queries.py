@@ -10,6 +10,8 @@ from vocabgraph.llm.common import text_of
 from vocabgraph.llm.content_sort import exact_duplicates
 from vocabgraph.llm.decontamination import find_leaks
 from vocabgraph.llm.histogram_shards import shard_by_bytes
+from vocabgraph.llm.importance import importance_scores
+from vocabgraph.llm.minhash import similar_documents
 from vocabgraph.llm.mixing import mix_sources
 from vocabgraph.llm.pretokens import tokenizer_json
 from vocabgraph.llm.simhash import near_duplicate_groups
@@ -91,3 +93,14 @@ def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-records")
     write_token_records(_table(spark, folder, "documents"), path, tokenizer_json(TOKENIZER))
     return read_token_records(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose word pairs overlap by four fifths, and which one of each group stays."""
+    groups = similar_documents(_table(spark, folder, "documents"), shingle=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents most like the benchmark, as a seeded weighted draw of 5%."""
+    return importance_scores(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
