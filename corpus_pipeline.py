@@ -21,7 +21,7 @@ from vocabgraph.llm.toxicity import fit_toxicity, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the limit."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("score") < TOXIC).select(docs.columns)
+    return score_toxicity(docs, model, score_col="__toxicity").where(F.col("__toxicity") < TOXIC).drop("__toxicity")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

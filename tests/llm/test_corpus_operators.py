@@ -12,8 +12,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vocabgraph.llm import histogram_shards
 from vocabgraph.llm.chat_format import rotate_perspectives
 from vocabgraph.llm.components import connected_components
 from vocabgraph.llm.content_sort import exact_duplicates
@@ -145,9 +147,28 @@ def test_shards_are_near_equal_and_gapless(docs, none):
     assert sum(map(len, slots.values())) == len(TEXTS) - 1
     assert all(sorted(v) == list(range(len(v))) for v in slots.values())
     assert max(mass.values()) - min(mass.values()) <= 2 * max(r.size for r in got)
+    # Consecutive ranges of the id, where a null one comes first.
+    keys = [sorted(-1 if r.doc_id is None else r.doc_id for r in got if r.shard == s) for s in sorted(mass)]
+    assert all(a[-1] < b[0] for a, b in zip(keys, keys[1:], strict=False))
     assert shard_by_bytes(none, shards=4).count() == 0
 
 
+def test_probes_for_splitters_do_not_grow_with_the_parts(spark, monkeypatch):
+    probes = []
+    below = histogram_shards._below
+    monkeypatch.setattr(histogram_shards, "_below", lambda sizes, at: probes.append(len(at)) or below(sizes, at))
+    rows = spark.range(20_000).selectExpr("id * id as doc_id", "repeat('x', cast(id % 50 as int)) as text")
+    counts = []
+    for part_bytes in (1 << 30, 500):
+        probes.clear()
+        got = shard_by_bytes(rows, shards=4, part_bytes=part_bytes).groupBy("shard").agg(
+            F.sum("size").alias("size"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last")).collect()
+        counts.append((len(probes), sum(probes)))
+        assert len(got) == 4 and all(r.slots == r.last + 1 for r in got)
+        assert max(r.size for r in got) / min(r.size for r in got) < 1.01
+    assert counts[0] == counts[1]
+
+
 def test_mix_meets_targets_and_never_exceeds_the_repeats(docs, none):
     rows = docs.where("doc_id is null or doc_id <> 59")
     got = mix_sources(rows, weights=(5, 2, 1)).select("doc_id", "source", "size", "target", "taken").collect()

@@ -3,8 +3,8 @@
 The sort key's range is cut at splitters. To place them, every partition counts the exact
 bytes below a set of candidate boundaries, the counts are added up, and each splitter's
 bracket shrinks to the candidates around its target, until it is within the tolerance. Only
-then do the rows move, once. Each shard is made of several parts, so that neither the
-exchange nor the numbering of rows gathers a shard in one task.
+then do the rows move, once. The number of splitters is that of the shards, whatever the size of
+the data. A shard's rows are numbered in parts of bounded size, so that no task gathers a shard.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocabgraph.llm.common import stored, text_of
@@ -74,30 +73,33 @@ def shard_by_bytes(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", te
     (0 to ``shards`` - 1) and ``slot`` (the row's place in its shard, gapless from 0).
 
     Shards are consecutive ranges of the id and near equal in bytes; rows with one id share a
-    shard, whatever their number. A null id sorts first; a null text has the overhead only. Input
-    columns named like a new one are replaced. With fewer ids than shards some stay empty.
+    shard, whatever their number. Slots follow no order. A null id sorts first; a null text has the
+    overhead only. Input columns named like a new one are replaced. With fewer ids than shards some
+    stay empty.
     """
+    text = text_of(text_col)
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(LOWEST))
-    size = F.octet_length(text_of(text_col)).cast("long") + F.lit(overhead)
-    sizes = stored(docs.select(key.alias("key"), size.alias("size")), "shard-sizes")
+    size = F.octet_length(text).cast("long") + F.lit(overhead)
+    spread = F.xxhash64(key, text)  # parts rows that share an id, too
+    sizes = stored(docs.select(key.alias("key"), size.alias("size"), spread.alias("spread")), "shard-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    per_shard = max(1, -(-total // (shards * part_bytes)))
-    splitters = find_splitters(sizes, shards * per_shard, tolerance / per_shard)
-    _, rows = _below(sizes, splitters)
-    first = np.concatenate(([0], rows))  # rows before each part
-    before = (first - first[np.arange(len(first)) // per_shard * per_shard]).tolist()
-
-    @F.pandas_udf("int")
-    def part_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, keys.to_numpy(), side="right").astype(np.int32))
-
-    offsets = docs.sparkSession.createDataFrame(list(enumerate(before)), "__part int, __before long")
-    in_part = Window.partitionBy("__part").orderBy("__key", "size")
-    placed = docs.withColumns({"size": size, "__key": key}).withColumn("__part", part_of("__key"))
+    parts = max(1, -(-total // (shards * part_bytes)))
+    splitters = find_splitters(sizes.select("key", "size"), shards, tolerance).tolist()
+
+    def shard_of(row_key: Column) -> Column:
+        return sum(((row_key >= F.lit(s)).cast("int") for s in splitters), F.lit(0))
+
+    def part_of(row_spread: Column) -> Column:
+        return F.pmod(row_spread, F.lit(parts)).cast("int")
+
+    counts = sizes.groupBy(shard_of(F.col("key")).alias("__shard"), part_of(F.col("spread")).alias("__part")).agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("__shard").orderBy("__part")  # a row per part
+    before = stored(counts.select("__shard", "__part", (F.sum("n").over(earlier) - F.col("n")).alias("__before")), "shard-parts")
+    in_part = Window.partitionBy("__shard", "__part").orderBy("__key", "size")
     return (
-        placed.withColumn("slot", F.row_number().over(in_part).cast("long") - 1)
-        .join(F.broadcast(offsets), "__part")  # a row per part
-        .withColumn("shard", F.floor(F.col("__part") / per_shard).cast("int"))
-        .withColumn("slot", F.col("slot") + F.col("__before"))
-        .drop("__part", "__key", "__before")
+        docs.withColumns({"size": size, "__key": key, "__part": part_of(spread)}).withColumn("__shard", shard_of(F.col("__key")))
+        .withColumn("slot", F.row_number().over(in_part).cast("long") - 1)
+        .join(before, ["__shard", "__part"], "left")
+        .withColumns({"shard": F.col("__shard"), "slot": F.col("slot") + F.col("__before")})
+        .drop("__shard", "__part", "__key", "__before")
     )

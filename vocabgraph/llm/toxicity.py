@@ -206,9 +206,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return train_toxicity(sample["text"].tolist(), sample["label"].tolist())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """All rows and columns plus ``score``, from 0 to 1. A null text scores like an empty one; an
-    input column ``score`` is replaced."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """All rows and columns plus ``score_col``, from 0 to 1. A null text scores like an empty one; an
+    input column of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -216,4 +216,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         parts = [shared.value.scores(text.slice(at, SLICE_ROWS).to_pylist()) for at in range(0, len(text), SLICE_ROWS)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    return docs.withColumn("score", score(text_of(text_col)))
+    return docs.withColumn(score_col, score(text_of(text_col)))
