@@ -75,9 +75,9 @@ class Sketcher:
         return key
 
 
-def _sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """One stored row per document: ``row``, ``id``, ``n`` (size of its set), ``digest`` of the set,
-    ``hashes`` and ``bands``."""
+def _sketches(texts: DataFrame, shingle: int) -> DataFrame:
+    """One stored row per document (``row``, ``id``, ``text``): ``row``, ``id``, ``n`` (size of its
+    set), ``digest`` of the set and ``bands``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of = Sketcher(BANDS, ROWS)
@@ -87,12 +87,24 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> Data
                 yield pa.record_batch([
                     part.column("row"), part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                     pa.array([keys_of(s).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                ], names=["row", "id", "n", "digest", "hashes", "bands"])
+                ], names=["row", "id", "n", "digest", "bands"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    return stored(rows.mapInArrow(sketch, "row long, id long, n long, digest binary, hashes array<long>, bands array<long>"), "sketches")
+    return stored(texts.mapInArrow(sketch, "row long, id long, n long, digest binary, bands array<long>"), "sketches")
+
+
+def _full_sets(texts: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """The whole sets (``node``, ``hashes``) of the documents whose ``row`` is a ``node`` of ``wanted``.
+    Most documents meet no other, so their sets are never stored."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+                sets = [shingle_set(t, shingle).view(np.int64) for t in part.column("text").to_pylist()]
+                yield pa.record_batch([part.column("row"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "hashes"])
+
+    kept = texts.select("row", "text").join(wanted.withColumnRenamed("node", "row"), "row", "left_semi")
+    return stored(kept.mapInArrow(build, "node long, hashes array<long>"), "sets")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -179,12 +191,14 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, id_c
     with a null id belongs to its component but never names it unless all its ids are null.
     Repeated rows come back as often as they came in; other columns are ignored; no rows give none.
     """
-    rows = _sketches(docs, id_col, text_col, shingle)
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                               text_of(text_col).alias("text")), "texts")
+    rows = _sketches(texts, shingle)
     distinct = stored(rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("least")), "distinct-sets")
-    sets = rows.select(F.col("row").alias("node"), "hashes")
     each = rows.select(F.col("row").alias("node"), "n", F.explode("bands").alias("bucket")).join(distinct.select("node"), "node", "left_semi")
     hubs = each.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     members = stored(each.join(hubs, "bucket").select("bucket", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")), "buckets")
+    sets = _full_sets(texts, stored(members.select("node").distinct(), "met"), shingle)
     # Sets of too different sizes cannot overlap enough.
     star = members.where(f"node <> hub and 100 * n >= {percent} * hub_n and 100 * hub_n >= {percent} * n").select(
         F.col("hub").alias("a"), F.col("node").alias("b")).distinct()

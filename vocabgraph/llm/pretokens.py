@@ -11,17 +11,18 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: White space before a visible character leaves its last character to the next piece if that is
 #: a space, as the tokenizers' own pattern does. Python, unlike that pattern, takes \x1c to \x1f
 #: for white space.
 PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
-#: Most pieces that a worker remembers.
-MEMORY = 400_000
+#: A worker remembers the pieces that it met last, this many to twice as many.
+MEMORY = 300_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -49,6 +50,7 @@ class PieceEncoder:
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added))
         self.special = re.compile("(" + "|".join(re.escape(t["content"]) for t in added) + ")") if added else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         if not self.cuts:
@@ -61,13 +63,20 @@ class PieceEncoder:
     def encode(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         done = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in done]
+        ids = [array("I", e.ids) for e in done]
+        if sys.byteorder == "big":
+            for x in ids:
+                x.byteswap()
+        return [x.tobytes() for x in ids]
 
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Encode what is not known yet; returns all that is known, these pieces included."""
-        if len(self.known) > MEMORY:  # common pieces are among these, too, and stay
-            self.known = {p: self.known[p] for p in pieces if p in self.known}
-        new = [p for p in pieces if p not in self.known]
+        """Encode what is not known yet; returns what is known of late, these pieces included."""
+        if len(self.known) > MEMORY:
+            self.known, self.older = {}, self.known
+        missing = pieces - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        new = list(missing - again)
         for i in range(0, len(new), 10_000):
             self.known.update(zip(new[i:i + 10_000], self.encode(new[i:i + 10_000]), strict=True))
         return self.known
