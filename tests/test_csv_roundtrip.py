@@ -1,5 +1,8 @@
 """Extract CSV: forced quoting keeps NULL apart from '', and every character survives."""
 
+import csv
+import glob
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -15,8 +18,9 @@ ODD = [
 def roundtrip(spark, tmp_path, values, name="d.csv"):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v string")
     path = str(tmp_path / name)
-    header = csv_files.write_forced_quotes(df, path)
-    assert header == "k,v"
+    assert csv_files.write_forced_quotes(df, path, part_records=3) == len(values)
+    assert csv_files.read_header(spark, path) == ["k", "v"]
+    assert all(len(list(csv.reader(open(f, encoding="utf-8", newline="")))) <= 3 for f in glob.glob(f"{path}/part-*"))
     back = csv_files.read_text_columns(spark, path, ["v", "k"])
     return {int(r["k"]): r["v"] for r in back.collect()}
 
@@ -27,7 +31,6 @@ def test_odd_values_survive(spark, tmp_path):
 
 
 def test_written_text_quotes_every_non_null_value(spark, tmp_path):
-    import glob
     df = spark.createDataFrame([(1, None, ""), (2, 'x"y', "z")], "a int, b string, c string")
     path = str(tmp_path / "q.csv")
     csv_files.write_forced_quotes(df.coalesce(1), path)

@@ -3,10 +3,11 @@ is rejected."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vocabgraph.schemas import CONCEPT_ANCESTOR, VOCABULARY
-from vocabgraph.sources.download_files import classify, ingest_vocabulary_files, numbered_lines
+from vocabgraph.sources.download_files import classify, ingest_vocabulary_files, loaded_tables, numbered_lines, published_loads
 
 
 def test_line_numbers_match_the_file_across_splits(spark, tmp_path):
@@ -60,7 +61,8 @@ def test_ingest_loads_first_line_binds_by_name_and_quarantines(spark, tmp_path):
     assert result.tables["vocabulary"].schema == VOCABULARY
     q = result.quarantine.collect()
     assert [(r["file_name"], r["line_number"], r["reason"]) for r in q] == [("VOCABULARY.csv", 3, "bad_value")]
-    assert os.path.isdir(tmp_path / "tables" / "quarantine")
+    (load,) = published_loads(spark, str(tmp_path / "tables"))
+    assert os.path.isdir(f"{load}/quarantine")
 
 
 def test_lines_split_at_newline_only(spark, tmp_path):
@@ -81,3 +83,21 @@ def test_a_table_without_declared_schema_loads_as_text(spark, tmp_path):
     assert [tuple(r) for r in result.summary.collect()] == [("drug_strength", 2, 1, 1)]
     row = result.tables["drug_strength"].first()
     assert (row["drug_concept_id"], row["amount_value"]) == ("1", None)
+
+
+def test_a_failed_load_leaves_nothing_and_can_be_repeated(spark, tmp_path):
+    """One made-up file lacks a declared column; after its repair every row is there once."""
+    src, target = tmp_path / "download", str(tmp_path / "tables")
+    src.mkdir()
+    (src / "DOMAIN.csv").write_text("domain_id\tdomain_name\tdomain_concept_id\nDrug\tDrug\t11\n\tDrug\t12\n", encoding="utf-8")
+    (src / "CONCEPT_CLASS.csv").write_text("concept_class_id\tconcept_class_name\nC\tClass\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="concept_class_concept_id"):
+        ingest_vocabulary_files(spark, str(src), target)
+    assert set(loaded_tables(spark, target)) == {"quarantine"} and loaded_tables(spark, target)["quarantine"].isEmpty()
+    (src / "CONCEPT_CLASS.csv").write_text(
+        "concept_class_id\tconcept_class_name\tconcept_class_concept_id\nC\tClass\t5\n", encoding="utf-8")
+    result = ingest_vocabulary_files(spark, str(src), target)
+    assert {name: df.count() for name, df in result.tables.items()} == {"concept_domain": 1, "concept_class": 1}
+    assert result.quarantine.count() == 1
+    ingest_vocabulary_files(spark, str(src), target)  # a later load adds its rows
+    assert loaded_tables(spark, target)["concept_domain"].count() == 2

@@ -4,8 +4,8 @@
     tables --build_and_store--> stored graph --validation report / clear
     extract CSV --load_from_extract--> stored graph
 
-Each job writes its output and returns a small manifest DataFrame that counts what was
-written by reading it back, so the counts describe the files, not the plan.
+Each job writes its output and returns a small manifest DataFrame with the number of records of
+each file, counted as they were written.
 """
 
 from __future__ import annotations
@@ -36,19 +36,10 @@ def _join_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def _manifest(spark: SparkSession, folder: str, headers: dict[str, str]) -> DataFrame:
-    """(file_name, header, records): records counted by reading each dataset back, so a
-    quoted multi-line value counts as one record."""
-    frames = [
-        csv_files.read_text_columns(spark, _join_path(folder, name))
-        .agg(F.count(F.lit(1)).alias("records"))
-        .select(F.lit(name).alias("file_name"), F.lit(header).alias("header"), "records")
-        for name, header in headers.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _manifest(spark: SparkSession, headers: dict[str, str], records: dict[str, int]) -> DataFrame:
+    """(file_name, header, records), one row per file; a quoted multi-line value is part of one record."""
+    return spark.createDataFrame([(name, header, records[name]) for name, header in headers.items()],
+                                 "file_name string, header string, records bigint")
 
 
 # Extract --------------------------------------------------------------------------------
@@ -70,19 +61,21 @@ def extract_frames(t: VocabularyTables) -> dict[str, DataFrame]:
     }
 
 
-def extract_to_csv(t: VocabularyTables, folder: str) -> DataFrame:
+def extract_to_csv(t: VocabularyTables, folder: str, part_records: int = 0) -> DataFrame:
     """Write the five extract datasets into ``folder`` with every non-null value quoted,
-    replacing earlier output; returns (file_name, header, records)."""
-    spark = t.concept.sparkSession
-    headers = run_all({name: (lambda df=df, name=name: csv_files.write_forced_quotes(
-        df, _join_path(folder, name), EXTRACT_COLUMNS[name])) for name, df in extract_frames(t).items()})
-    return _manifest(spark, folder, {name: headers[name] for name in EXTRACT_COLUMNS})
+    replacing earlier output; returns (file_name, header, records). ``part_records`` limits the
+    records of a part file (0: no limit), so that reading them back is spread over more tasks."""
+    records = run_all({name: (lambda df=df, name=name: csv_files.write_forced_quotes(
+        df, _join_path(folder, name), EXTRACT_COLUMNS[name], part_records)) for name, df in extract_frames(t).items()})
+    return _manifest(t.concept.sparkSession, {name: ",".join(columns) for name, columns in EXTRACT_COLUMNS.items()}, records)
 
 
 def read_extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five extract datasets as STRING columns bound by header name."""
-    return {name: csv_files.read_text_columns(spark, _join_path(folder, name), cols)
-            for name, cols in EXTRACT_COLUMNS.items()}
+    """The five extract datasets as STRING columns bound by header name. Several outputs are made
+    from the concepts, so those are parsed once and kept as Parquet."""
+    files = {name: csv_files.read_text_columns(spark, _join_path(folder, name), cols)
+             for name, cols in EXTRACT_COLUMNS.items()}
+    return files | {"concepts_optimized.csv": validate.materialize(files["concepts_optimized.csv"])}
 
 
 # Bulk import ----------------------------------------------------------------------------
@@ -105,15 +98,15 @@ def bulk_frames_from_extract(extract_files: dict[str, DataFrame], label_delimite
     }
 
 
-def write_bulk_import(frames: dict[str, DataFrame], folder: str, id_spaces: bool = False) -> DataFrame:
+def write_bulk_import(frames: dict[str, DataFrame], folder: str, id_spaces: bool = False, part_records: int = 0) -> DataFrame:
     """Write the seven import datasets into ``folder`` (comma-delimited, minimal quoting,
     NULL and '' as empty fields, one header file each), replacing earlier files; returns
     (file_name, header, records)."""
     spark = next(iter(frames.values())).sparkSession
     headers = bulk.HEADERS_ID_SPACES if id_spaces else bulk.HEADERS
-    run_all({name: (lambda name=name: csv_files.write_minimal_quotes(frames[name], _join_path(folder, name), headers[name]))
-             for name in BULK_FILES})
-    return _manifest(spark, folder, {n: headers[n] for n in BULK_FILES})
+    records = run_all({name: (lambda name=name: csv_files.write_minimal_quotes(
+        frames[name], _join_path(folder, name), headers[name], part_records)) for name in BULK_FILES})
+    return _manifest(spark, {n: headers[n] for n in BULK_FILES}, records)
 
 
 def importer_arguments(folder: str) -> list[str]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,31 +29,36 @@ def parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line.rstrip("\r\n"))))
 
 
-def write_forced_quotes(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
+def write_forced_quotes(df: DataFrame, path: str, columns: list[str] | None = None, part_records: int = 0) -> int:
     """Write ``df`` as a CSV dataset with every non-null value quoted (inner quotes
-    doubled) and NULL as an empty unquoted field, replacing earlier output. Returns the
-    header line. Each line is built by column expressions and written as text, because
-    Spark's quote-all mode would write NULL as '""'."""
+    doubled) and NULL as an empty unquoted field, replacing earlier output. Returns the number
+    of records, counted as they are written. ``part_records`` limits the records of a part file,
+    which one task reads; 0 leaves that to Spark. Each line is built by column expressions and
+    written as text, because Spark's quote-all mode would write NULL as '""'."""
     spark = df.sparkSession
     cols = columns or df.columns
     line = F.concat_ws(",", *[csv_field(c) for c in cols]).alias("value")
-    df.select(line).write.mode("overwrite").option("lineSep", "\n").text(path)
-    header = ",".join(cols)
-    fs.write_text_file(spark, f"{path.rstrip('/')}/{HEADER_FILE}", header + "\n")
-    return header
+    written = Observation()
+    (df.select(line).observe(written, F.count(F.lit(1)).alias("records"))
+       .write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", part_records).text(path))
+    fs.write_text_file(spark, f"{path.rstrip('/')}/{HEADER_FILE}", ",".join(cols) + "\n")
+    return written.get["records"]
 
 
-def write_minimal_quotes(df: DataFrame, path: str, header: str) -> None:
+def write_minimal_quotes(df: DataFrame, path: str, header: str, part_records: int = 0) -> int:
     """Write ``df`` (all STRING columns) as a CSV dataset that quotes only values holding a
     comma, quote or line break, with NULL and '' both as empty fields, replacing earlier
-    output; ``header`` is the exact header line."""
+    output; ``header`` is the exact header line. Returns the number of records, as
+    ``write_forced_quotes`` does."""
     spark = df.sparkSession
-    (df.write.mode("overwrite")
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("records")).write.mode("overwrite").option("maxRecordsPerFile", part_records)
        .option("header", "false").option("sep", ",").option("quote", '"').option("escape", '"')
        .option("nullValue", "").option("emptyValue", "").option("lineSep", "\n")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
     fs.write_text_file(spark, f"{path.rstrip('/')}/{HEADER_FILE}", header + "\n")
+    return written.get["records"]
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

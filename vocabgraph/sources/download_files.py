@@ -15,7 +15,10 @@ over splits) give its offset.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -143,32 +146,54 @@ def _schema_for(table: str, header: list[str]) -> tuple[T.StructType, set[str] |
     return T.StructType([T.StructField(n, T.StringType(), True) for n in header]), set()
 
 
-def _ingest_file(spark: SparkSession, path: str, stem: str, table: str, target: str,
+def _ingest_file(spark: SparkSession, path: str, stem: str, table: str, load: str,
                  date_format: str) -> tuple[str, int, int, int]:
-    """Load one download file; returns (table_name, lines, loaded, rejected)."""
+    """Load one download file into the folder of an unpublished load; returns (table_name, lines,
+    loaded, rejected)."""
     header = (fs.read_first_line(spark, fs.list_data_files(spark, path)[0]) or "").split("\t")
     schema, required = _schema_for(table, header)
     checked = classify(numbered_lines(spark, path), header, schema, date_format, required).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         loaded = checked.where(F.col("reason").isNull()).select(*schema.fieldNames())
-        loaded.write.mode("append").parquet(f"{target}/{table}")
+        loaded.write.parquet(f"{load}/{table}")
         rejects = checked.where(F.col("reason").isNotNull()).select(
             F.lit(f"{stem}.csv").alias("file_name"), "line_number", "line", "reason")
-        rejects.write.mode("append").parquet(f"{target}/quarantine/source={stem}")
+        rejects.write.parquet(f"{load}/quarantine/source={stem}")
         counts = checked.agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")).first()
     finally:
         checked.unpersist()
     return table, counts["lines"], counts["lines"] - counts["rejected"], counts["rejected"]
 
 
+def published_loads(spark: SparkSession, target: str) -> list[str]:
+    """The folders of all loads that ended, in order of publishing."""
+    target = target.rstrip("/")
+    return [f"{target}/loads/{name}" for name in fs.list_names(spark, f"{target}/published")]
+
+
+def loaded_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Each table with the rows of all published loads, and 'quarantine' with their rejected lines."""
+    folders: dict[str, list[str]] = {}
+    for load in published_loads(spark, target):
+        for name in fs.list_names(spark, load):
+            folders.setdefault(name, []).append(f"{load}/{name}")
+    tables = {name: spark.read.parquet(*paths) for name, paths in folders.items() if name != "quarantine"}
+    rejected = [spark.read.parquet(path).select(*QUARANTINE.fieldNames()) for path in folders.get("quarantine", [])]
+    return tables | {"quarantine": reduce(DataFrame.unionByName, rejected, spark.createDataFrame([], QUARANTINE))}
+
+
 def ingest_vocabulary_files(spark: SparkSession, folder: str, target: str, date_format: str = "yyyyMMdd") -> IngestResult:
-    """Load every present download file of ``folder`` and append the loaded rows to
-    ``<target>/<table>`` and the rejected lines to the quarantine table
-    ``<target>/quarantine`` (Parquet, one ``source=<FILE>`` folder per download file, so the
-    files load side by side without sharing an output folder). Missing files are skipped
-    with a warning."""
+    """Load every present download file of ``folder``, all or nothing.
+
+    The files load side by side into ``<target>/loads/<load>/``: the loaded rows of each table and
+    the rejected lines (``quarantine``, one ``source=<FILE>`` folder per file). Once all have
+    succeeded, a marker ``<target>/published/<load>`` adds the load to what ``loaded_tables``
+    reads. If one file fails, nothing of the load is read, so it can be repaired and all files
+    loaded again. Missing files are skipped with a warning.
+    """
     target = target.rstrip("/")
+    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     present = {}
     for stem, table in DOWNLOAD_TABLES.items():
         path = f"{folder.rstrip('/')}/{stem}.csv"
@@ -177,13 +202,10 @@ def ingest_vocabulary_files(spark: SparkSession, folder: str, target: str, date_
         else:
             log.warning("download file %s.csv not found in %s; skipped", stem, folder)
     done = run_all({stem: (lambda stem=stem, path=path, table=table:
-                           _ingest_file(spark, path, stem, table, target, date_format))
+                           _ingest_file(spark, path, stem, table, f"{target}/loads/{name}", date_format))
                     for stem, (path, table) in present.items()})
-    summary_rows = [done[stem] for stem in present]
-    tables = {table: spark.read.parquet(f"{target}/{table}") for _, table in present.values()}
+    fs.write_text_file(spark, f"{target}/published/{name}", "")
     summary = spark.createDataFrame(
-        summary_rows, "table_name string, lines bigint, loaded bigint, rejected bigint")
-    quarantine_path = f"{target}/quarantine"
-    quarantine = (spark.read.parquet(quarantine_path).select(*QUARANTINE.fieldNames())
-                  if fs.exists(spark, quarantine_path) else spark.createDataFrame([], QUARANTINE))
-    return IngestResult(summary=summary, tables=tables, quarantine=quarantine)
+        [done[stem] for stem in present], "table_name string, lines bigint, loaded bigint, rejected bigint")
+    tables = loaded_tables(spark, target)
+    return IngestResult(summary=summary, tables=tables, quarantine=tables.pop("quarantine"))

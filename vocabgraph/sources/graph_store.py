@@ -63,11 +63,22 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+# The column that a table is sorted by. Files and row groups then hold narrow ranges of it, and
+# scans for some concepts skip the others by their statistics.
+SORT_KEYS = {"concept_nodes": "concept_id", "in_domain_edges": "src", "from_vocabulary_edges": "src",
+             "semantic_edges": "src", "ancestor_edges": "src"}
+ROW_GROUP_BYTES = 32 << 20
+
+
 def write_table(df: DataFrame, root: str, version: str, name: str) -> str:
-    """Write one graph table of an unpublished version with its declared schema."""
+    """Write one graph table of an unpublished version with its declared schema, sorted over all
+    its files by ``SORT_KEYS``."""
     schema = GRAPH_SCHEMAS[name]
     path = f"{version_path(root, version)}/{name}"
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(path)
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if name in SORT_KEYS:
+        rows = rows.repartitionByRange(SORT_KEYS[name]).sortWithinPartitions(SORT_KEYS[name])
+    rows.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return path
 
 
