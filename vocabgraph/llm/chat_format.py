@@ -14,36 +14,37 @@ from vocabgraph.llm.common import text_of
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _plain(said: Column) -> Column:
+    """Text in which control marks are no longer marks, so that nobody can forge a turn."""
+    return F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def _header(speaker: Column, turn: Column, narrator: str) -> Column:
     who = turn["speaker"]
     return F.concat(F.lit(START), F.when(who == speaker, "assistant").when(who == narrator, "system").otherwise(
-        F.concat(F.lit("user name="), who)), F.lit("\n"))
+        F.concat(F.lit("user name="), F.translate(_plain(who), "\r\n", "  "))), F.lit("\n"))
 
 
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
-                        text_col: str = "text", narrator: str = "system", part_turns: int = 512) -> DataFrame:
-    """One row per conversation, participant and part: ``perspective`` (the speaker rendered as
-    the assistant), ``part``, ``turns``, ``text`` and ``loss_spans``, the [start, end) character
-    ranges of ``text`` that the assistant says, end marks included.
-
-    Turns are in order of their number, then speaker and text; a null number comes first. The
-    narrator's turns set the scene and take no perspective of their own; a conversation of the
-    narrator alone gives no row. A null speaker is named "unknown", a null text is empty, and
-    repeated turns stay. Null conversation ids form one conversation. Dialogues are cut into
-    parts of ``part_turns`` turn numbers, so that no task holds more of a long one.
+                        text_col: str = "text", narrator: str = "system") -> DataFrame:
+    """One row per conversation and participant: ``perspective`` (the speaker rendered as the
+    assistant), ``turns``, ``text`` and ``loss_spans``, the [start, end) character ranges of ``text``
+    that the assistant says, end marks included.
+
+    Dialogues are rendered whole. Turns are in order of their number, then speaker and text; a null
+    number comes first. The narrator's turns set the scene and take no perspective of their own; a
+    conversation of the narrator alone gives no row. A null speaker is named "unknown", a null text
+    is empty, and repeated turns stay. Null conversation ids form one conversation. Control marks in
+    texts and names are written with spaces, ``<| im_end |>``, and line breaks in names as spaces.
     """
     said = turns.select(
-        F.col(conv_col).alias("conv"), F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(0)).cast("long").alias("part"),
-        F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col).cast("string"), F.lit("unknown")).alias("speaker"),
-        text_of(text_col).alias("text"), F.struct(F.col(conv_col)).alias("key"))
-    parts = said.groupBy("key", "part").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said"))
-    # Who speaks anywhere in a conversation, listed for each of its parts.
-    speakers = said.where(F.col("speaker") != narrator).select("key", "speaker").distinct()
-    every_part = said.select("key", "part").distinct()
-    views = every_part.join(speakers, "key").groupBy("key", "part").agg(F.sort_array(F.collect_set("speaker")).alias("views"))
+        F.struct(F.col(conv_col)).alias("key"), F.col(turn_col).alias("turn"),
+        F.coalesce(F.col(role_col).cast("string"), F.lit("unknown")).alias("speaker"), _plain(text_of(text_col)).alias("text"))
+    dialogues = said.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said"),
+        F.sort_array(F.collect_set(F.when(F.col("speaker") != narrator, F.col("speaker")))).alias("views"))
+    rendered = dialogues.withColumn("perspective", F.explode("views"))
     speaker = F.col("perspective")
-    rendered = parts.join(views, ["key", "part"]).withColumn("perspective", F.explode("views"))
     pieces = F.transform("said", lambda t: F.struct(
         _header(speaker, t, narrator).alias("head"), F.concat(t["text"], F.lit(END)).alias("body"),
         (t["speaker"] == speaker).alias("own")))
@@ -58,6 +59,6 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
             state["spans"]).alias("spans"))
 
     return rendered.select(
-        F.col(f"key.{conv_col}").alias(conv_col), "perspective", "part", F.size("said").alias("turns"),
+        F.col(f"key.{conv_col}").alias(conv_col), "perspective", F.size("said").alias("turns"),
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("text"),
         F.aggregate("pieces", empty, step)["spans"].alias("loss_spans"))
