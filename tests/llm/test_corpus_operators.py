@@ -296,7 +296,8 @@ def tokenizer():
 def test_pieces_encode_like_whole_texts(tokenizer):
     tool, library = PieceEncoder(tokenizer), Tokenizer.from_str(tokenizer)
     blanks = [chr(c) for c in range(1, 0x3001) if chr(c).isspace()]
-    for text in [t or "" for _, t, _ in TEXTS[:-4]] + [f"a{b}{c}b {c}{b}{b}'s{b}" for b in blanks for c in (" ", "\n", "x")]:
+    words = ["Don't stop!! l'été, naïve... ÿes-no a× ÷b ªc µm d'", "'s 'tis we've' it's,'s 99's x_y (z) {w}~ Éa`", "ab<|endoftext|>cd, e"]
+    for text in words + [t or "" for _, t, _ in TEXTS[:-4]] + [f"a{b}{c}b {c}{b}{b}'s{b}" for b in blanks for c in (" ", "\n", "x")]:
         assert b"".join(tool.encode(tool.pieces(text))) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 

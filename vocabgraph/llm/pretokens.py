@@ -16,11 +16,16 @@ from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: White space before a visible character leaves its last character to the next piece if that is
 #: a space, as the tokenizers' own pattern does. Python, unlike that pattern, takes \x1c to \x1f
 #: for white space.
 PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A word of Latin letters, and the punctuation after it. The tokenizers' own pattern cuts between the
+#: two and nowhere else.
+WORD_PIECE = re.compile(rf"( ?[{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 #: A worker remembers the pieces that it met last, this many to twice as many.
 MEMORY = 300_000
 
@@ -32,6 +37,13 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def _packed(ids: list[int]) -> bytes:
+    out = array("I", ids)
+    if sys.byteorder == "big":
+        out.byteswap()
+    return out.tobytes()
+
+
 class PieceEncoder:
     """Cuts texts into pieces and encodes each distinct piece once, as the library would by
     default: special tokens written in a text count as such, and none are added."""
@@ -49,6 +61,11 @@ class PieceEncoder:
             and not cut.get("add_prefix_space")
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added))
         self.special = re.compile("(" + "|".join(re.escape(t["content"]) for t in added) + ")") if added else None
+        self.added = {t["content"] for t in added}
+        self.model = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(256)) if re.match(f"[ {_LETTERS}]", c)}
+        self.punctuation = lru_cache(maxsize=10_000)(self._ids)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -60,14 +77,29 @@ class PieceEncoder:
         parts = self.special.split(text)
         return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else PIECE.findall(part))]
 
+    def _ids(self, pretoken: str) -> bytes:
+        """The ids of one pre-token, spelt in the model's alphabet of bytes."""
+        return _packed([t.id for t in self.model.tokenize(pretoken)])
+
     def encode(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as little-endian 32-bit integers."""
-        done = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [array("I", e.ids) for e in done]
-        if sys.byteorder == "big":
-            for x in ids:
-                x.byteswap()
-        return [x.tobytes() for x in ids]
+        """The ids of each piece as little-endian 32-bit integers.
+
+        Most pieces are words. They go to the model directly, which takes a third of the time that
+        the library needs to normalise, cut and align them first."""
+        out, others = [], []
+        for i, piece in enumerate(pieces):
+            word = WORD_PIECE.fullmatch(piece) if self.cuts and piece not in self.added else None
+            if word is None:
+                others.append(i)
+                out.append(b"")
+            else:
+                letters, marks = word.groups()
+                letters = letters.replace(" ", self.spelling[32]) if letters.isascii() else letters.translate(self.spelling)
+                out.append(self._ids(letters) + self.punctuation(marks) if marks else self._ids(letters))
+        for i, done in zip(others, self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False),
+                           strict=True):
+            out[i] = _packed(done.ids)
+        return out
 
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Encode what is not known yet; returns what is known of late, these pieces included."""

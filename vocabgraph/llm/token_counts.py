@@ -3,8 +3,8 @@
 Documents become frequencies of pre-tokens. Pre-tokens that several documents of a batch
 share are counted in the task, once. The rest, the long tail of rare words, are sent to one
 place per pre-token, where its pieces are counted once and joined to the frequencies of all
-documents that hold it. Only sums travel back; no list of ids is ever made. Frequent words
-never travel, so none can pile up in one task.
+documents that hold it. Only sums travel back; ids are made for distinct pre-tokens, never for
+a document. Frequent words never travel, so none can pile up in one task.
 """
 
 from __future__ import annotations
