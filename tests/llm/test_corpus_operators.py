@@ -3,6 +3,7 @@
 All texts, dialogues and pages are invented for these tests. The documents include nulls, empty
 and blank texts, repeated rows, ties, a long text, and columns named like the operators' own."""
 
+import gzip
 import hashlib
 import os
 import re
@@ -28,7 +29,7 @@ from vocabgraph.llm.simhash import drop_near_duplicates, fingerprint_links, near
 from vocabgraph.llm.token_counts import token_counts
 from vocabgraph.llm.token_records import read_token_records, write_token_records
 from vocabgraph.llm.toxicity import score_toxicity, train_toxicity
-from vocabgraph.llm.warc import read_captures, write_warc
+from vocabgraph.llm.warc import found_files, read_captures, read_records, write_warc, written_files
 
 SCHEMA = "doc_id long, text string, source string, size string, score string, shard string, kept string"
 WORDS = "amber basin cedar delta ember fjord grove haven inlet jetty knoll ledge marsh north oasis prairie quarry ridge".split()
@@ -279,13 +280,38 @@ def test_pages_come_back_from_warc_files(spark, tmp_path):
     long = "<p>" + "tide\r\n\r\n" * 200 + "\r\n"
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long)]
     write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), str(tmp_path / "w"))
-    got = {int(re.search(r"capture: (\d+)", r.metadata.fields)[1]): r for r in read_captures(spark, str(tmp_path / "w")).collect()}
+    got = {int(re.search(r"capture: (\d+)", r.metadata.fields)[1]): r for r in read_captures(written_files(spark, str(tmp_path / "w"))).collect()}
     assert {i: r.type for i, r in got.items()} == {1: "revisit", 2: "revisit", 3: "response", 4: "response", 5: "response", 6: "response"}
     for i, _, html in pages:
         data = (html or "").encode()
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert got[i].payload == (b"" if i in (1, 2) else data) and got[i].request.id
     assert got[1].refers_to == got[2].refers_to == got[6].record_id
+    # Each place in the index is a whole gzip member with one record, and plain files read the same.
+    index = spark.read.parquet(str(tmp_path / "w/index")).collect()
+    assert len(index) == 3 * len(pages)
+    (tmp_path / "plain").mkdir()
+    for r in index:
+        data = (tmp_path / "w/data" / r.file).read_bytes()[r.offset:r.offset + r.length]
+        record = gzip.decompress(data)
+        assert record.startswith(b"WARC/1.1\r\n") and record.count(r.record_id.encode()) and record.endswith(b"\r\n\r\n")
+        with open(tmp_path / "plain" / f"{r.file}.warc", "ab") as f:
+            f.write(record)
+    both = [sorted(read_records(f(spark, str(tmp_path / d))).collect(), key=lambda r: r.record_id)
+            for f, d in ((written_files, "w"), (found_files, "plain"), (found_files, "w/data"))]
+    assert both[0] == both[1] == both[2]
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut/a.warc").write_bytes(record[:-9])
+    with pytest.raises(Exception, match="ends within a record"):
+        read_records(found_files(spark, str(tmp_path / "cut"))).collect()
+
+
+def test_pages_without_ids_and_no_pages_are_written_to_warc_files(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    for name, pages in (("null", [(None, None, "x" * 2000), (None, "u", None), (7, "u", "x" * 2000)]), ("none", [])):
+        write_warc(spark.createDataFrame(pages, schema), str(tmp_path / name))
+        got = read_captures(written_files(spark, str(tmp_path / name))).collect()
+        assert sorted((r.type, r.payload_bytes) for r in got) == sorted(("response", len(p[2] or "")) for p in pages)
 
 
 @pytest.fixture(scope="module")

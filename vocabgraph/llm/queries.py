@@ -18,7 +18,7 @@ from vocabgraph.llm.simhash import near_duplicate_groups
 from vocabgraph.llm.token_counts import token_counts
 from vocabgraph.llm.token_records import read_token_records, write_token_records
 from vocabgraph.llm.toxicity import fit_toxicity, held_out, score_toxicity
-from vocabgraph.llm.warc import read_captures, write_warc
+from vocabgraph.llm.warc import read_captures, write_warc, written_files
 from vocabgraph.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,8 +76,8 @@ def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "warc")
     write_warc(_table(spark, folder, "pages"), path)
     fields = F.col("metadata.fields")
-    return read_captures(spark, path).select(
-        F.regexp_extract(fields, r"(?m)^capture: (-?\d+)\r?$", 1).cast("long").alias("page_id"), "payload_bytes",
+    return read_captures(written_files(spark, path)).select(
+        F.regexp_extract(fields, r"(?m)^capture: (-?\d+)\r?$", 1).try_cast("long").alias("page_id"), "payload_bytes",
         "payload_digest", F.col("type").alias("record_type"),
         F.nullif(F.regexp_extract(fields, r"(?m)^stored-in: (-?\d+)\r?$", 1), F.lit("")).cast("long").alias("refers_to"))
 
