@@ -21,7 +21,7 @@ from vocabgraph.llm.chat_format import rotate_perspectives
 from vocabgraph.llm.components import connected_components
 from vocabgraph.llm.content_sort import exact_duplicates
 from vocabgraph.llm.crc32c import crc32c
-from vocabgraph.llm.decontamination import _telling_words, drop_leaks, find_leaks, read_benchmark
+from vocabgraph.llm.decontamination import _telling_words, drop_leaks, find_leaks, number_words, read_benchmark
 from vocabgraph.llm.histogram_shards import shard_by_bytes
 from vocabgraph.llm.mixing import mix_sources, mixed_documents
 from vocabgraph.llm.pretokens import PieceEncoder, tokenizer_json
@@ -251,11 +251,33 @@ def test_a_copy_without_the_end_of_an_item_is_found(spark):
 def test_words_before_punctuation_count_as_common(spark):
     item = "amber basin cedar delta ember fjord grove haven inlet jetty"
     bench = read_benchmark(spark.createDataFrame([(0, item)], "item_id long, text string"), "item_id", "text", None)
-    texts = spark.createDataFrame([(f"Amber, ({i}) basin.",) for i in range(50)], "text string")
-    idf = _telling_words(texts, bench)
+    texts = spark.createDataFrame([(i, f"Amber, ({i}) basin.") for i in range(50)], "id long, text string")
+    idf = _telling_words(number_words(texts, bench), bench)
     assert [w for w, i in bench.vocabulary.items() if idf[i] == 0] == ["amber", "basin"]
 
 
+def test_paraphrases_of_many_items_are_found_and_in_a_very_long_text(spark):
+    random = np.random.default_rng(8)
+
+    def words(count: int) -> list[str]:
+        return [f"{WORDS[i]}{j}" for i, j in zip(random.integers(0, len(WORDS), count), random.integers(0, 900, count), strict=True)]
+
+    items = [words(40) for _ in range(1200)]
+    texts, answered = [], 0
+    for item in items:
+        changed = dict(zip(random.choice(40, 11, replace=False).tolist(), words(11), strict=True))
+        answered += sum(i not in changed for i in range(32, 40)) >= 4  # closing words stand for the answer
+        texts.append(words(50) + [changed.get(i, w) for i, w in enumerate(item)] + words(50))
+    copied = [3, 700, 1199]  # at the start, in the middle and at the end
+    texts.append(items[3] + words(90_000) + items[700] + words(90_000) + items[1199])
+    found = find_leaks(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4),
+                       spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    assert {item for doc, item in pairs if doc == 1200} == set(copied)
+    paired = sum((i, i) in pairs for i in range(1200))
+    assert paired >= 0.95 * answered and len(pairs) == paired + len(copied)
+
+
 def test_copies_are_found_without_a_close_direction(spark):
     items = spark.createDataFrame([(i, sentence(1000 + i, 20)) for i in range(300)], "item_id long, text string")
     corpus = spark.createDataFrame(

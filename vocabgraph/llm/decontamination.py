@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,8 +27,9 @@ from vocabgraph.llm.common import stored, text_of
 
 #: Passages overlap by half: each is two neighbouring steps of so many words.
 STEP_WORDS = 24
-#: Rank of the SVD, and directions sampled beyond it.
-RANK, SPARE = 128, 8
+#: Least rank of the SVD, items for each further direction, and directions sampled beyond the rank. More
+#: items in fewer directions come so close to each other that paraphrases are missed.
+RANK, ITEMS_PER_RANK, SPARE = 128, 5, 8
 #: A word tells passages apart if at most this share of documents has it. Each item keeps its
 #: rarest words in any case, so none is lost when all its words are common.
 RARE, KEPT = 0.005, 8
@@ -37,6 +37,8 @@ RARE, KEPT = 0.005, 8
 LEAST_WORDS = 8
 #: Texts searched at a time.
 SLICE_TEXTS = 500
+#: Words whose vectors, and pairs of passages and items whose cosines, are held at a time.
+TILE_WORDS, TILE_PAIRS = 1 << 15, 1 << 22
 _PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‘’‚…–—·、。〈〉《》「」『』【】〜・！（），．：；？～｡､"
 #: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -114,15 +116,19 @@ def read_benchmark(benchmark: DataFrame, id_col: str, text_col: str, answer_col:
     return out
 
 
-def _numbered(texts: list[str], terms: _Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts, where each text begins, and the step of each word."""
+def _numbered(texts: list[str], terms: _Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of all texts, and how many each text has."""
     found = [np.fromiter(map(terms.__getitem__, _forms(t)), np.int32) for t in texts]
     found = [x[x > -2] for x in found]
-    lengths = np.array([len(x) for x in found])
+    return np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(x) for x in found], np.int64)
+
+
+def _steps(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text begins, and the step of each word."""
     steps = -(-lengths // STEP_WORDS)
     begin, first = np.cumsum(lengths) - lengths, np.cumsum(steps) - steps
     step = np.repeat(first, lengths) + (np.arange(lengths.sum()) - np.repeat(begin, lengths)) // STEP_WORDS
-    return np.concatenate(found), np.append(begin, lengths.sum()), step
+    return np.append(begin, lengths.sum()), step
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,31 +137,54 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(at, SLICE_TEXTS)
 
 
+def number_words(texts: DataFrame, bench: Benchmark) -> DataFrame:
+    """The columns ``id`` and ``words``: the number of each word of ``text`` in the benchmark's
+    vocabulary, -1 for all others. They are stored, a fraction of the texts in size, so that every
+    text is cut into words once."""
+    vocabulary = bench.vocabulary
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = _Terms(vocabulary)
+        for batch in _text_batches(batches):
+            words, lengths = _numbered(batch.column("text").to_pylist(), terms)
+            ends = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+            yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(words))], names=["id", "words"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return stored(texts.select("id", "text").mapInArrow(number, f"id {kind}, words array<int>"), "benchmark-words")
+
+
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some texts at a time, with their word numbers and how many each text has."""
+    for batch in _text_batches(batches):
+        words = batch.column("words")
+        yield batch, words.flatten().to_numpy(), words.value_lengths().to_numpy().astype(np.int64)
+
+
 def _row_sums(values: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums of the rows of each step that has any, and those steps."""
     at = np.flatnonzero(np.append(True, step[1:] != step[:-1]))
     return np.add.reduceat(values, at, axis=0), step[at]
 
 
-def _telling_words(texts: DataFrame, bench: Benchmark) -> np.ndarray:
+def _telling_words(numbered: DataFrame, bench: Benchmark) -> np.ndarray:
     """The IDF of every word of the benchmark over all documents, 0 for words too common to tell
     passages apart."""
-    vocabulary = bench.vocabulary
+    size = len(bench.vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, total = _Terms(vocabulary), Counter()
-        for batch in batches:
-            total[len(vocabulary)] += batch.num_rows
-            for text in batch.column(0).to_pylist():
-                total.update(set(map(terms.__getitem__, set(_forms(text)))))
-        yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())],
-                              names=["word", "n"])
-
-    counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
-    frequency = np.zeros(len(vocabulary) + 1)
+        total = np.zeros(size + 2, np.int64)  # then the number of documents, and a place for other words
+        for batch, number, lengths in _word_batches(batches):
+            total[size] += batch.num_rows
+            for words in np.split(number, np.cumsum(lengths)[:-1]):
+                total[words] += 1  # once for each distinct word
+        used = np.flatnonzero(total[:-1])
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["word", "n"])
+
+    counted = numbered.select("words").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
+    frequency = np.zeros(size + 1)
     for word, n in counted:  # a row per word of the benchmark, and one for the number of documents
-        if word >= 0:
-            frequency[word] = n
+        frequency[word] = n
     frequency, documents = frequency[:-1], max(1, frequency[-1])
     telling = frequency <= RARE * documents
     for item in bench.items:
@@ -188,24 +217,23 @@ def _summed(passages: DataFrame, part_sums, size: int, width: int) -> np.ndarray
     return out
 
 
-def factorise(docs: DataFrame, bench: Benchmark, text_col: str, seed: int = 11) -> np.ndarray:
-    """For each word of the benchmark its IDF times its row of the leading right singular vectors
+def factorise(numbered: DataFrame, bench: Benchmark, seed: int = 11) -> np.ndarray:
+    """From the stored word numbers, for each word of the benchmark its IDF times its row of the leading right singular vectors
     of the corpus' TF-IDF passages."""
-    texts = docs.select(text_of(text_col).alias("text"))
-    idf = _telling_words(texts, bench)
-    words, width, vocabulary = len(idf), RANK + SPARE, bench.vocabulary
+    idf = _telling_words(numbered, bench)
+    rank = max(RANK, len(bench.items) // ITEMS_PER_RANK)
+    words, width = len(idf), rank + SPARE
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = _Terms(vocabulary)
-        for batch in _text_batches(batches):
-            number, _, step = _numbered(batch.column(0).to_pylist(), terms)
+        for _, number, lengths in _word_batches(batches):
+            _, step = _steps(lengths)
             telling = (number >= 0) & (idf[number] > 0)
             number, step = number[telling], step[telling]
             starts = np.flatnonzero(np.append(True, step[1:] != step[:-1])) if len(step) else np.zeros(0, int)
             ends = pa.array(np.append(starts, len(step)).astype(np.int32))
             yield pa.record_batch([pa.ListArray.from_arrays(ends, pa.array(number))], names=["words"])
 
-    matrix = stored(texts.mapInArrow(passages, "words array<int>"), "passages")
+    matrix = stored(numbered.select("words").mapInArrow(passages, "words array<int>"), "passages")
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -235,19 +263,18 @@ def factorise(docs: DataFrame, bench: Benchmark, text_col: str, seed: int = 11)
         return total
 
     _, turn = np.linalg.eigh(_summed(matrix, gram, weighted.shape[1], weighted.shape[1]))
-    return (weighted @ turn[:, ::-1][:, :RANK]).astype(np.float32)
+    return (weighted @ turn[:, ::-1][:, :rank]).astype(np.float32)
 
 
-def common_subsequence(item: list[int], masks: dict[int, int], words: list[int]) -> int:
+def common_subsequence(item: list[int], places: list[int]) -> int:
     """Length of the longest common subsequence of an item and other words, all rows of the usual
-    table at once as the bits of one integer. ``masks`` has the places of each word in the item."""
+    table at once as the bits of one integer. ``places`` has the places in the item of each of those
+    words, also as bits. Words that the item lacks may be left out."""
     full = (1 << len(item)) - 1
     row = full
-    for word in words:
-        here = masks.get(word)
-        if here:
-            met = row & here
-            row = ((row + met) | (row - met)) & full
+    for here in places:
+        met = row & here
+        row = ((row + met) | (row - met)) & full
     return len(item) - row.bit_count()
 
 
@@ -313,7 +340,7 @@ class _Finder:
     an item, or that hold a run of its words."""
 
     def __init__(self, bench: Benchmark, least_cosine: float, verbatim: float, paraphrase: float):
-        self.bench, self.terms = bench, _Terms(bench.vocabulary)
+        self.bench = bench
         self.least_cosine, self.verbatim, self.paraphrase = least_cosine, verbatim, paraphrase
         owner, pieces = bench.pieces()
         self.owner = np.array(owner, int)
@@ -324,46 +351,54 @@ class _Finder:
         self.first_piece = np.searchsorted(self.owner, np.arange(len(bench.items) + 1))
         self.masks, self.answer_masks = [_masks(i) for i in bench.items], [_masks(a) for a in bench.answers]
 
-    def find(self, texts: list[str]) -> dict[tuple[int, int], tuple[float, float, bool]]:
-        """Cosine, overlap and whether the answer is there, for each text and item found in it."""
+    def find(self, number: np.ndarray, lengths: np.ndarray) -> dict[tuple[int, int], tuple[float, float, bool]]:
+        """Cosine, overlap and whether the answer is there, for each text and item found in it. Texts
+        come as the numbers of their words, and how many each has."""
         bench, latent = self.bench, self.bench.latent
-        number, begin, step = _numbered(texts, self.terms)
+        begin, step = _steps(lengths)
         found: dict[tuple[int, int], tuple[float, float, bool]] = {}
         if not len(number):
             return found
-        used = (number >= 0) & self.telling[number]
+        used = np.flatnonzero((number >= 0) & self.telling[number])
         rows = np.zeros((int(step[-1]) + 2, latent.shape[1]), np.float32)
-        if used.any():
-            sums, steps = _row_sums(latent[number[used]], step[used])
-            rows[steps] = sums
+        for at in range(0, len(used), TILE_WORDS):
+            part = used[at:at + TILE_WORDS]
+            sums, steps = _row_sums(latent[number[part]], step[part])
+            rows[steps] += sums  # a step on the border of two tiles has a part in each
         word_of_step = np.searchsorted(step, np.arange(int(step[-1]) + 1))
         text_of_step = np.searchsorted(begin, word_of_step, side="right") - 1
         joined = np.append(text_of_step[1:] == text_of_step[:-1], False)
         passages = rows[:-1] + rows[1:] * joined[:, None]
         passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-        near = passages @ self.targets.T
 
         def judge(text: int, item: int, place: int, cosine: float) -> None:
             key, words = (text, item), bench.items[item]
             start = max(begin[text], place - len(words))
             around = number[start:min(begin[text + 1], place + 2 * STEP_WORDS + len(words))].tolist()
-            overlap = common_subsequence(words, self.masks[item], around) / len(words)
+            shared = [*filter(None, map(self.masks[item].get, around))]
+            # No subsequence is longer than the number of shared words, which rules out most candidates.
+            if len(shared) < self.paraphrase * len(words):
+                return
+            overlap = common_subsequence(words, shared) / len(words)
             if overlap < self.paraphrase:
                 return
             answer = bench.answers[item]
-            answered = 2 * common_subsequence(answer, self.answer_masks[item], around) >= len(answer)
+            answered = 2 * common_subsequence(answer, [*filter(None, map(self.answer_masks[item].get, around))]) >= len(answer)
             if overlap >= self.verbatim or answered or (
                     not bench.answered[item] and longest_run(words, around) >= self.paraphrase * len(words)):
                 best = found.get(key, (0.0, 0.0, False))
                 found[key] = (max(best[0], cosine), max(best[1], overlap), best[2] or answered)
 
-        for at, piece in zip(*np.nonzero(near >= self.least_cosine), strict=True):
-            judge(int(text_of_step[at]), int(self.owner[piece]), word_of_step[at], float(near[at, piece]))
+        height = max(1, TILE_PAIRS // max(1, len(self.targets)))
+        for top in range(0, len(passages), height):
+            near = passages[top:top + height] @ self.targets.T
+            for at, piece in zip(*np.nonzero(near >= self.least_cosine), strict=True):
+                judge(int(text_of_step[top + at]), int(self.owner[piece]), word_of_step[top + at], float(near[at, piece]))
         for place, item in self.runs.places(number, begin):
             text = int(text_of_step[step[place]])
             if found.get((text, item), (0, 0))[1] < 1:
-                pieces = near[step[place], self.first_piece[item]:self.first_piece[item + 1]]
-                judge(text, item, place, float(pieces.max()) if len(pieces) else 1.0)
+                pieces = self.targets[self.first_piece[item]:self.first_piece[item + 1]]
+                judge(text, item, place, float((pieces @ passages[step[place]]).max()) if len(pieces) else 1.0)
         return found
 
 
@@ -388,14 +423,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     schema = f"id {kind}, item_id {item_kind}, cosine double, overlap double, answered boolean"
     if not bench.items:
         return docs.sparkSession.createDataFrame([], schema).withColumnRenamed("id", id_col)
-    bench.latent = factorise(docs, bench, text_col)
+    numbered = number_words(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")), bench)
+    bench.latent = factorise(numbered, bench)
     shared = docs.sparkSession.sparkContext.broadcast(bench)  # grows with the benchmark only
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bench = shared.value
         finder = _Finder(bench, least_cosine, verbatim, paraphrase)
-        for batch in _text_batches(batches):
-            found = finder.find(batch.column("text").to_pylist())
+        for batch, number, lengths in _word_batches(batches):
+            found = finder.find(number, lengths)
             hits = sorted(found)
             values = [found[h] for h in hits]
             yield pa.record_batch([
@@ -407,8 +443,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     from pyspark.sql.pandas.types import to_arrow_type
 
     out_types = [to_arrow_type(f.dataType) for f in (docs.select(id_col).schema.fields[0], benchmark.select(item_col).schema.fields[0])]
-    return docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).mapInArrow(search, schema).withColumnRenamed(
-        "id", id_col)
+    return numbered.mapInArrow(search, schema).withColumnRenamed("id", id_col)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -419,16 +454,16 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     bench = read_benchmark(benchmark, item_col, item_text_col, answer_col)
     if not bench.items:
         return docs
-    bench.latent = factorise(docs, bench, text_col)
+    bench.latent = factorise(number_words(docs.select(F.lit(0).alias("id"), text_of(text_col).alias("text")), bench), bench)
     shared = docs.sparkSession.sparkContext.broadcast(bench)  # grows with the benchmark only
 
     @F.arrow_udf("boolean")
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = _Finder(shared.value, least_cosine, verbatim, paraphrase)
+        finder, terms = _Finder(shared.value, least_cosine, verbatim, paraphrase), _Terms(shared.value.vocabulary)
         for batch in batches:
             found = np.zeros(len(batch), bool)
             for at in range(0, len(batch), SLICE_TEXTS):
-                found[[at + text for text, _ in finder.find(batch.slice(at, SLICE_TEXTS).to_pylist())]] = True
+                found[[at + text for text, _ in finder.find(*_numbered(batch.slice(at, SLICE_TEXTS).to_pylist(), terms))]] = True
             yield pa.array(found)
 
     return docs.where(~leaks(text_of(text_col)))
