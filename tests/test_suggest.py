@@ -7,7 +7,7 @@ import re
 import unicodedata
 
 from tests.fixtures import D0, D1
-from vocabgraph.operators.suggest import standard_mapping_suggestions
+from vocabgraph.operators.suggest import _rarest_shared, standard_mapping_suggestions
 from vocabgraph.schemas import CONCEPT, CONCEPT_RELATIONSHIP, CONCEPT_SYNONYM
 
 # "dose" stands in nearly every name, the other words in few.
@@ -53,3 +53,10 @@ def test_suggestions_equal_scoring_all_pairs(spark):
 def test_no_concepts_give_no_suggestions(spark):
     empty = [spark.createDataFrame([], schema) for schema in (CONCEPT, CONCEPT_SYNONYM, CONCEPT_RELATIONSHIP)]
     assert standard_mapping_suggestions(*empty).count() == 0
+
+
+def test_names_that_share_one_of_their_words_are_not_compared(spark):
+    sets = spark.createDataFrame([([1, 20, 30, 40],), ([1, 21, 31, 41],), ([1, 20, 30, 50],), ([1],)], "words array<bigint>")
+    keys = [{(k["first"], k["second"]) for k in r[0]} for r in sets.select(_rarest_shared("words", 70)).collect()]
+    assert not keys[0] & keys[1] and not keys[0] & keys[3]
+    assert (1, 20) in keys[0] & keys[2] and keys[3] == {(1, -1)}

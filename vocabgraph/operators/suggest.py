@@ -1,8 +1,8 @@
 """Standard concepts suggested for concepts without a current mapping, by similar names.
 
-Names are compared as sets of words. Two sets that share enough of their words also share one
-of their rarest, so only sets that meet at such a word are compared. Frequent words therefore
-bring few sets together, and no pair is scored twice.
+Names are compared as sets of words. Two sets that share enough of their words also share two
+of their rarest, so only sets that meet at such a pair of words are compared. Frequent words
+therefore bring few sets together, and no pair is scored twice.
 """
 
 from __future__ import annotations
@@ -36,6 +36,24 @@ def _first(rows: DataFrame, group: str, order: list[Column], k: int) -> DataFram
     return rows.withColumn("rank", place).where(F.col("rank") <= k)
 
 
+def _rarest_shared(words: str, percent: int) -> Column:
+    """Every pair of words (``first``, ``second``) that can be the two rarest ones shared with a
+    similar set, with the number of words ``after`` them; ``second`` is -1 for a single shared word.
+    ``words`` are ordered by rarity."""
+    size = F.size(words)
+    # A similar set shares at least this many words.
+    needed = F.ceil(size * F.lit(percent) / 100).cast("int")
+    firsts = F.slice(words, F.lit(1), F.greatest(size - F.greatest(needed, F.lit(2)) + 2, F.lit(0)))
+
+    def key(first: Column, second: Column, after: Column) -> Column:
+        return F.struct(first.alias("first"), second.cast("bigint").alias("second"), after.cast("int").alias("after"))
+
+    pairs = F.flatten(F.transform(firsts, lambda v, i: F.transform(
+        F.slice(firsts, i + 2, size), lambda w, j: key(v, w, size - i - j - 2))))
+    alone = F.transform(F.when(needed == 1, F.col(words)).otherwise(F.array().cast("array<bigint>")), lambda v: key(v, F.lit(-1), F.lit(-1)))
+    return F.concat(pairs, alone)
+
+
 def similar_word_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(``source_set``, ``target_set``, ``score``): the pairs of word sets of which at least
     ``percent`` of all their words, taken together, are shared; the score is that share.
@@ -44,22 +62,25 @@ def similar_word_sets(sets: DataFrame, percent: int) -> DataFrame:
     ``answers``; pairs join a set that asks to one that answers.
     """
     each = sets.select("set_id", F.explode("words").alias("word"))
-    rarity = each.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
-    ordered = each.join(rarity, "word").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("words"))
-    size = F.size("words")
-    # A similar set shares at least this many words, so one of them is among the first (rarest) ones.
-    needed = F.ceil(size * F.lit(percent) / 100).cast("int")
-    rare = ordered.join(sets.select("set_id", "asks", "answers"), "set_id").select(
-        "set_id", "asks", "answers", F.transform("words", lambda w: w["word"]).alias("words"), size.alias("size"),
-        F.explode(F.slice(F.transform("words", lambda w: w["word"]), F.lit(1), size - needed + 1)).alias("word"))
-    a, b = rare.where("asks").alias("a"), rare.where("answers").alias("b")
-    fits = (F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-    met = a.join(b, (F.col("a.word") == F.col("b.word")) & fits).select(
-        F.col("a.set_id").alias("source_set"), F.col("b.set_id").alias("target_set"), F.col("a.word").alias("word"),
-        F.array_intersect("a.words", "b.words").alias("shared"), (F.col("a.size") + F.col("b.size")).alias("both"))
-    # Pairs that meet at several words count at the rarest.
+    # Words by rarity, as numbers: smaller is rarer.
+    places = materialize(each.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).orderBy("uses", "word").select(
+        "word", F.monotonically_increasing_id().alias("place")))
+    ordered = each.join(places, "word").groupBy("set_id").agg(F.sort_array(F.collect_list("place")).alias("words"))
+    keyed = ordered.join(sets.select("set_id", "asks", "answers"), "set_id").select(
+        "set_id", "asks", "answers", "words", F.size("words").alias("size"), F.explode(_rarest_shared("words", percent)).alias("key")).select(
+        "set_id", "asks", "answers", "words", "size", "key.*")
+    a, b = keyed.where("asks").alias("a"), keyed.where("answers").alias("b")
+    both = F.col("a.size") + F.col("b.size")
+    # Rarer words than the key's are not shared, so only those after it can be.
+    most = F.least("a.after", "b.after") + 2
+    met = a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.second") == F.col("b.second"))
+                 & (most * (100 + percent) >= both * percent)).select(
+        F.col("a.set_id").alias("source_set"), F.col("b.set_id").alias("target_set"), F.col("a.first").alias("first"),
+        F.col("a.second").alias("second"), F.array_intersect("a.words", "b.words").alias("shared"), both.alias("both"))
+    # Pairs that meet at several keys count at the rarest.
     shared = F.size("shared")
-    return met.where((F.get("shared", F.lit(0)) == F.col("word")) & (shared * 100 >= (F.col("both") - shared) * percent)).select(
+    rarest = (F.get("shared", F.lit(0)) == F.col("first")) & (F.coalesce(F.get("shared", F.lit(1)), F.lit(-1)) == F.col("second"))
+    return met.where(rarest & (shared * 100 >= (F.col("both") - shared) * percent)).select(
         "source_set", "target_set", (shared.cast("double") / (F.col("both") - shared)).alias("score"))
 
 
