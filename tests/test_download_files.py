@@ -101,3 +101,13 @@ def test_a_failed_load_leaves_nothing_and_can_be_repeated(spark, tmp_path):
     assert result.quarantine.count() == 1
     ingest_vocabulary_files(spark, str(src), target)  # a later load adds its rows
     assert loaded_tables(spark, target)["concept_domain"].count() == 2
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    spark.range(50).selectExpr("CAST(id AS string) AS value").write.text(f"{tmp_path}/lines")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = numbered_lines(spark, f"{tmp_path}/lines")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

@@ -71,7 +71,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("_file", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return raw.join(offsets, ["_file", "_start"]).select(
+    # One row per split. Joined by a shuffle instead, all lines of a split would meet in one task.
+    return raw.join(F.broadcast(offsets), ["_file", "_start"]).select(
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_number"), "line")
 
 
