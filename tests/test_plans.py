@@ -2,12 +2,14 @@
 samples are limited before the shuffle."""
 
 import os
+import re
 
 import pytest
 
 from tests.conftest import data_root
-from vocabgraph.operators import validate
+from vocabgraph.operators import extract, validate
 from vocabgraph.plans import queries
+from vocabgraph.sources.tables import read_tables
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,13 @@ def test_edge_joins_before_the_stored_edges(spark, folder, name, monkeypatch):
     assert "concept_ancestor.parquet" in text and "Join" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "PythonUDF" not in text and "EvalPython" not in text and "ArrowEval" not in text
+
+
+def shuffles(df) -> int:
+    return len(re.findall(r"Exchange (?:hash|range)partitioning", plan(df)))
+
+
+@pytest.mark.parametrize("by_range", [False, True])
+def test_concepts_and_synonyms_are_shuffled_once(spark, folder, by_range):
+    t = read_tables(spark, folder)
+    assert shuffles(extract.concepts_with_synonyms(t.concept, t.concept_synonym, by_range)) == 1
