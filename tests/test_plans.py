@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.conftest import data_root
-from vocabgraph.operators import extract, validate
+from vocabgraph.operators import extract, graph, validate
 from vocabgraph.plans import queries
 from vocabgraph.sources.tables import read_tables
 
@@ -80,3 +80,15 @@ def shuffles(df) -> int:
 def test_concepts_and_synonyms_are_shuffled_once(spark, folder, by_range):
     t = read_tables(spark, folder)
     assert shuffles(extract.concepts_with_synonyms(t.concept, t.concept_synonym, by_range)) == 1
+    assert shuffles(graph.concept_nodes(t.concept, t.concept_synonym, by_range)) == 1
+
+
+def test_edges_with_unknown_ends_drop_without_a_shuffle(spark, tmp_path):
+    links = spark.createDataFrame([(1, 2), (1, 9), (9, 1), (2, 2), (2, 2), (None, 1), (1, None)], "src bigint, dst bigint")
+    ids = spark.createDataFrame([(1,), (2,), (2,), (None,)], "concept_id bigint")
+    graph.unknown_ends(ids, links).write.parquet(f"{tmp_path}/unknown")
+    unknown = spark.read.parquet(f"{tmp_path}/unknown")
+    kept = graph.without_unknown_ends(links, unknown, "src", "dst")
+    assert shuffles(kept) == 0
+    assert sorted(map(tuple, kept.select("src", "dst").collect())) == [(1, 2), (2, 2), (2, 2)]
+    assert sorted(map(tuple, graph.both_ends_exist(links, ids, "src", "dst").select("src", "dst").collect())) == [(1, 2), (2, 2), (2, 2)]

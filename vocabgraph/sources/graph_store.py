@@ -70,15 +70,15 @@ SORT_KEYS = {"concept_nodes": "concept_id", "in_domain_edges": "src", "from_voca
 ROW_GROUP_BYTES = 32 << 20
 
 
-def write_table(df: DataFrame, root: str, version: str, name: str) -> str:
+def write_table(df: DataFrame, root: str, version: str, name: str, by_range: bool = False) -> str:
     """Write one graph table of an unpublished version with its declared schema, sorted over all
-    its files by ``SORT_KEYS``."""
+    its files by ``SORT_KEYS``. ``by_range`` says that its partitions hold ranges of the key already."""
     schema = GRAPH_SCHEMAS[name]
     path = f"{version_path(root, version)}/{name}"
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if name in SORT_KEYS:
-        rows = rows.repartitionByRange(SORT_KEYS[name]).sortWithinPartitions(SORT_KEYS[name])
-    rows.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        rows = (rows if by_range else rows.repartitionByRange(SORT_KEYS[name])).sortWithinPartitions(SORT_KEYS[name])
+    rows.write.mode("overwrite").option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return path
 
 
