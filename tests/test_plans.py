@@ -92,3 +92,13 @@ def test_edges_with_unknown_ends_drop_without_a_shuffle(spark, tmp_path):
     assert shuffles(kept) == 0
     assert sorted(map(tuple, kept.select("src", "dst").collect())) == [(1, 2), (2, 2), (2, 2)]
     assert sorted(map(tuple, graph.both_ends_exist(links, ids, "src", "dst").select("src", "dst").collect())) == [(1, 2), (2, 2), (2, 2)]
+
+
+def test_edge_counts_do_not_sort_the_edges(spark, folder):
+    """A concept at the end of most edges would bring them all into one task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        text = plan(queries.edge_counts_by_type(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
