@@ -102,3 +102,13 @@ def test_importer_arguments_list_header_then_parts(tmp_path):
     assert settings == ["--array-delimiter=|", "--multiline-fields=true"]
     assert len(args) == 7 and args[0].startswith("--nodes=") and args[-1].startswith("--relationships=")
     assert all("_header.csv," in a for a in args)
+
+
+def test_only_the_ids_of_concepts_are_kept_for_their_edges(spark, tmp_path, monkeypatch):
+    write_extract(str(tmp_path))
+    kept, materialize = [], jobs.validate.materialize
+    monkeypatch.setattr(jobs.validate, "materialize", lambda df: kept.append(df.columns) or materialize(df))
+    frames = jobs.bulk_frames_from_extract(jobs.read_extract(spark, str(tmp_path)))
+    assert kept == [["concept_id", "domain_id", "vocabulary_id"]]
+    assert sorted(tuple(r) for r in frames["rels_in_domain.csv"].collect()) == [
+        ("31", "Exposure", "IN_DOMAIN"), ("32", "Place/Thing", "IN_DOMAIN")]
