@@ -5,10 +5,12 @@ import os
 import re
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.conftest import data_root
-from vocabgraph.operators import extract, graph, validate
-from vocabgraph.plans import queries
+from vocabgraph.operators import extract, graph, lookup, validate
+from vocabgraph.plans import jobs, queries
+from vocabgraph.sources import graph_store
 from vocabgraph.sources.tables import read_tables
 
 
@@ -102,3 +104,35 @@ def test_edge_counts_do_not_sort_the_edges(spark, folder):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+def test_unknown_ends_of_any_size_are_found(spark):
+    ids = [0, 1, 4095, 4096, -1, -4097, 2**31, 2**62, 2**63 - 1, -2**63]
+    links = spark.createDataFrame([(i, i + 1 if i < 2**63 - 1 else None) for i in ids], "src bigint, dst bigint")
+    known = spark.createDataFrame([(i,) for i in [*ids[::2], 5, None]], "concept_id bigint")
+    found = sorted(r.concept_id for r in graph.unknown_ends(known, links).collect())
+    used = {*ids, *(i + 1 for i in ids if i < 2**63 - 1)}
+    assert found == sorted(used - {*ids[::2], 5})
+
+
+def test_looked_up_terms_are_compared_with_the_nodes_once(spark, tmp_path, small_dir):
+    """Terms without a match are known from the same comparison, so the list is not read again for them."""
+    root = str(tmp_path / "graph")
+    jobs.build_and_store(read_tables(spark, small_dir), root)
+    terms = f"{tmp_path}/wanted_terms"
+    spark.createDataFrame([("label", "Standard"), ("label", "no such label"), ("name", "no such name"), ("code", None)],
+                          "kind string, term string").write.parquet(terms)
+    found = lookup.stored_lookup(graph_store.open_graph(spark, root), spark.read.parquet(terms))
+    assert "wanted_terms" not in plan(found)
+    assert sorted((r.kind, str(r.term)) for r in found.where("concept_id IS NULL").collect()) == [
+        ("code", "None"), ("label", "no such label"), ("name", "no such name")]
+    assert found.where("term = 'Standard'").count() > 1
+
+
+def test_an_edge_type_common_to_all_edges_is_not_shuffled(spark, folder, tmp_path, monkeypatch):
+    """Only the columns below the exchange travel; the type is added to the rows after it."""
+    t, seen = read_tables(spark, folder), []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(plan(self._df)))
+    graph_store.write_table(graph.ancestry_rows(t.concept_ancestor), str(tmp_path), "v", "ancestor_edges")
+    assert "HAS_ANCESTOR" in seen[0].split("Exchange rangepartitioning")[0]
+    assert "HAS_ANCESTOR" not in seen[0].split("Exchange rangepartitioning")[1]

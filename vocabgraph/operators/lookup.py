@@ -84,6 +84,8 @@ def stored_lookup(graph: Graph, terms: DataFrame) -> DataFrame:
     exactly: kind, term, concept_id, name, labels, ancestor_ids (the distinct concepts its
     HAS_ANCESTOR edges reach, ascending) and descendant_count (the distinct concepts with
     such an edge into it). A lookup without a match has one row with NULL in the rest.
+
+    The list is compared with the nodes once: what it matches and what it doesn't are stored together.
     """
     nodes = graph.concept_nodes
     wanted = terms.select("kind", "term").distinct()
@@ -92,8 +94,12 @@ def stored_lookup(graph: Graph, terms: DataFrame) -> DataFrame:
     # A graph has few labels, so those asked for that exist are few too, however long the list.
     labels = nodes.select(F.explode("labels").alias("term"))
     asked = F.broadcast(wanted.where("kind = 'label'").join(labels.distinct(), "term", "left_semi"))
-    by_label = nodes.select("concept_id", F.explode("labels").alias("term")).join(asked, "term").select("kind", "term", "concept_id")
-    matches = materialize(by_value[0].unionByName(by_value[1]).join(wanted, ["kind", "term"]).unionByName(by_label).distinct())
+    by_label = nodes.select("concept_id", F.explode("labels").alias("term")).join(asked, "term").select(
+        "kind", "term", "concept_id", F.lit(True).alias("matched"))
+    valued = by_value[0].unionByName(by_value[1]).withColumn("matched", F.lit(True))
+    compared = materialize(wanted.join(valued, ["kind", "term"], "left").distinct()
+                           .join(asked, ["kind", "term"], "left_anti").unionByName(by_label.distinct()))
+    matches = compared.where("matched").drop("matched")
     ids = matches.select("concept_id").distinct()
     above = graph.ancestor_edges.select(F.col("src").alias("concept_id"), "dst").join(ids, "concept_id", "left_semi")
     below = graph.ancestor_edges.select(F.col("dst").alias("concept_id"), "src").join(ids, "concept_id", "left_semi")
@@ -104,7 +110,7 @@ def stored_lookup(graph: Graph, terms: DataFrame) -> DataFrame:
     found = matches.join(described, "concept_id").select(
         "kind", "term", "concept_id", "name", "labels", F.coalesce("above", F.array().cast("array<bigint>")).alias("ancestor_ids"),
         F.coalesce("below", F.lit(0).cast("bigint")).alias("descendant_count"))
-    missing = wanted.join(matches.select("kind", "term").distinct(), ["kind", "term"], "left_anti")
+    missing = compared.where("matched IS NULL").select("kind", "term")
     return found.unionByName(missing, allowMissingColumns=True)
 
 

@@ -75,9 +75,11 @@ def write_table(df: DataFrame, root: str, version: str, name: str, by_range: boo
     its files by ``SORT_KEYS``. ``by_range`` says that its partitions hold ranges of the key already."""
     schema = GRAPH_SCHEMAS[name]
     path = f"{version_path(root, version)}/{name}"
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    # Columns are selected after the shuffle, so that an edge type common to all rows is not shuffled.
+    dealt = df.repartitionByRange(SORT_KEYS[name]) if name in SORT_KEYS and not by_range else df
+    rows = dealt.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if name in SORT_KEYS:
-        rows = (rows if by_range else rows.repartitionByRange(SORT_KEYS[name])).sortWithinPartitions(SORT_KEYS[name])
+        rows = rows.sortWithinPartitions(SORT_KEYS[name])
     rows.write.mode("overwrite").option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return path
 
