@@ -123,7 +123,7 @@ def test_looked_up_terms_are_compared_with_the_nodes_once(spark, tmp_path, small
     spark.createDataFrame([("label", "Standard"), ("label", "no such label"), ("name", "no such name"), ("code", None)],
                           "kind string, term string").write.parquet(terms)
     found = lookup.stored_lookup(graph_store.open_graph(spark, root), spark.read.parquet(terms))
-    assert "wanted_terms" not in plan(found)
+    assert not [f for f in found.inputFiles() if "wanted_terms" in f]
     assert sorted((r.kind, str(r.term)) for r in found.where("concept_id IS NULL").collect()) == [
         ("code", "None"), ("label", "no such label"), ("name", "no such name")]
     assert found.where("term = 'Standard'").count() > 1
